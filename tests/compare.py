@@ -1,70 +1,73 @@
-"""Helpers that run reference SQL in DuckDB over the same Parquet tables and
-compare the result with a Spark DataFrame."""
+"""Compare a Spark DataFrame with reference SQL run in DuckDB over the same Parquet tables.
+
+The Spark result is written to Parquet and both sides are compared inside
+DuckDB as multisets (``EXCEPT ALL`` both ways), with doubles rounded to 6
+decimals, so large results never pass through Python.
+"""
 
 from __future__ import annotations
 
 import glob
-import math
 import os
+import tempfile
 
 import duckdb
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def connect(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
+    return con
 
-def _norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if hasattr(v, "tzinfo") and v.tzinfo is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
-    if type(v).__name__ == "Decimal":
-        return round(float(v), 6)
-    return v
 
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = connect(folder).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=_key)
+def _normalizer(name: str, dtype: str, alias: str) -> str:
+    q = f'"{name}"'
+    a = f'"{alias}"'
+    t = dtype.upper()
+    if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
+        return f"CASE WHEN isnan({q}::DOUBLE) THEN NULL ELSE round({q}::DOUBLE, 6) + 0.0 END AS {a}"
+    if t in ("DOUBLE[]", "FLOAT[]"):
+        return f"list_transform({q}, v -> round(v::DOUBLE, 6) + 0.0) AS {a}"
+    if t.startswith("TIMESTAMP"):
+        return f"{q}::TIMESTAMP AS {a}"
+    if t in ("INTEGER", "BIGINT", "SMALLINT", "TINYINT", "HUGEINT"):
+        return f"{q}::BIGINT AS {a}"
+    return f"{q} AS {a}"
 
 
 def differences(spark_df, folder: str, sql: str, limit: int = 5) -> list[str]:
     """Empty when the Spark rows equal the SQL rows (as multisets, doubles to 1e-6)."""
-    cols, expected = duckdb_rows(folder, sql)
-    got_cols = spark_df.columns
+    out = tempfile.mkdtemp(prefix="cmp-", dir="/tmp")
+    path = os.path.join(out, "got")
+    spark_df.write.mode("overwrite").parquet(path)
+    con = connect(folder)
+    con.execute(f"CREATE TEMP TABLE want AS {sql}")
+    con.execute(f"CREATE TEMP TABLE got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    want_cols = con.execute("DESCRIBE want").fetchall()
+    got_cols = con.execute("DESCRIBE got").fetchall()
+    if [c[0].lower() for c in got_cols] != [c[0].lower() for c in want_cols]:
+        return [f"columns differ: spark {[c[0] for c in got_cols]} sql {[c[0] for c in want_cols]}"]
+    got_sel = ", ".join(_normalizer(g[0], g[1], g[0]) for g in got_cols)
+    want_sel = ", ".join(_normalizer(w[0], g[1], g[0]) for g, w in zip(got_cols, want_cols))
     problems = []
-    if [c.lower() for c in got_cols] != [c.lower() for c in cols]:
-        problems.append(f"columns differ: spark {got_cols} sql {cols}")
-        return problems
-    got = normalized(spark_df.collect())
-    want = normalized(expected)
-    if len(got) != len(want):
-        problems.append(f"row counts differ: spark {len(got)} sql {len(want)}")
-    gs, ws = set(got), set(want)
-    for r in list(gs - ws)[:limit]:
-        problems.append(f"only in spark: {r}")
-    for r in list(ws - gs)[:limit]:
-        problems.append(f"only in sql: {r}")
-    if not problems and got != want:
-        problems.append("same rows, different multiplicities")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    if n_got != n_want:
+        problems.append(f"row counts differ: spark {n_got} sql {n_want}")
+    only_got = con.execute(
+        f"SELECT * FROM (SELECT {got_sel} FROM got EXCEPT ALL SELECT {want_sel} FROM want) LIMIT {limit}"
+    ).fetchall()
+    only_want = con.execute(
+        f"SELECT * FROM (SELECT {want_sel} FROM want EXCEPT ALL SELECT {got_sel} FROM got) LIMIT {limit}"
+    ).fetchall()
+    problems += [f"only in spark: {r}" for r in only_got]
+    problems += [f"only in sql: {r}" for r in only_want]
     return problems
