@@ -210,9 +210,15 @@ def arm_usage(feedback: DataFrame, arms: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def event_time_windows(feedback: DataFrame) -> DataFrame:
     """Daily (UTC, by event time) count and mean reward per arm of unique events."""
-    day = F.date_format(F.to_utc_timestamp(F.col("event_time"), "UTC"), "yyyy-MM-dd")
+    day = F.date_format(utc_day(F.col("event_time")), "yyyy-MM-dd")
     return (
         unique_events(feedback)
         .groupBy(day.alias("day"), F.col("arm"))

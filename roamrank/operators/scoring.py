@@ -175,10 +175,12 @@ def competition_rank(scored: DataFrame) -> DataFrame:
 
 def arm_factors(arms: DataFrame) -> DataFrame:
     """Per arm: one factor column ``f_<feature>`` (1 when the template does not list it)."""
+    def listed(feature: str) -> Column:
+        return F.filter("multipliers", lambda e: e["feature"] == F.lit(feature))
+
     cols = {}
     for f in spec.SCORING_FEATURES:
-        listed = F.filter("multipliers", lambda e, f=f: e["feature"] == F.lit(f))
-        cols[f"f_{f}"] = F.coalesce(F.try_element_at(listed, F.lit(-1))["factor"], F.lit(1.0))
+        cols[f"f_{f}"] = F.coalesce(F.try_element_at(listed(f), F.lit(-1))["factor"], F.lit(1.0))
     return arms.select("arm", "name", *[v.alias(k) for k, v in cols.items()])
 
 

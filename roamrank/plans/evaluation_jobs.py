@@ -33,7 +33,7 @@ class Evaluation:
 def evaluation(t: Tables) -> Evaluation:
     inputs = R.ranking_inputs(t)
     labels = materialize(EV.labelled_profiles(t.profile_targets, inputs.accepted, inputs.features))
-    top = materialize(R.recommend(inputs, R.labelled_accepted(inputs, labels)).select("profile_id", "rank", "area_code"))
+    top = materialize(R.recommend_keys(inputs, R.labelled_accepted(inputs, labels)).select("profile_id", "rank", "area_code"))
     ndcg = EV.ndcg_at_k(labels, top)
     diversity = EV.diversity_at_k(top, inputs.features)
     results = EV.per_profile_results(ndcg, diversity)
@@ -48,14 +48,14 @@ def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def diversity_at_k(spark: SparkSession, folder: str) -> DataFrame:
     """Mean pairwise cosine distance within every accepted profile's top-10 list."""
     inputs = R.ranking_inputs(Tables(spark, folder))
-    top = R.recommend(inputs).select("profile_id", "rank", "area_code")
+    top = R.recommend_keys(inputs).select("profile_id", "rank", "area_code")
     return EV.diversity_at_k(top, inputs.features)
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the catalogue that appears in at least one top-10 list."""
     inputs = R.ranking_inputs(Tables(spark, folder))
-    return EV.catalog_coverage(R.recommend(inputs).select("area_code"), inputs.features)
+    return EV.catalog_coverage(R.recommend_keys(inputs).select("area_code"), inputs.features)
 
 
 def rank_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from roamrank.operators import explain as X
 from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
+from roamrank.session import materialize
 from roamrank.sources.tables import Tables
 
 
@@ -219,6 +220,7 @@ def arm_ranked(inputs: R.RankingInputs, arms: DataFrame, accepted: DataFrame | N
     """Top-``n`` areas per (profile, arm) by weighted cosine under the arm's weights."""
     accepted = accepted if accepted is not None else inputs.accepted
     armed = S.with_cosine_terms(S.with_arm_weights(accepted, arms), weight_prefix="aw_")
+    armed = materialize(armed).repartition("profile_id", "arm")
     pairs = S.candidate_pairs(armed, inputs.catalogue).withColumn("score", S.cosine_column())
     return S.top_n(pairs, n, keys=("profile_id", "arm"))
 

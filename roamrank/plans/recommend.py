@@ -36,12 +36,20 @@ class RankingInputs:
 
 def ranking_inputs(t: Tables, features: DataFrame | None = None, profiles: DataFrame | None = None) -> RankingInputs:
     """Feature table and scoring catalogue (materialised, one row per area) and the
-    current, validated and accepted profiles with their scoring terms."""
+    current, validated and accepted profiles with their scoring terms.
+
+    The accepted profiles with their per-profile terms are written once and
+    read back hash-partitioned by ``profile_id``: every ranking branch reuses
+    them, the pair product inherits that partitioning (so the ranking window
+    adds no shuffle of pairs), and the per-pair stage stays small enough for
+    its generated code to be compiled by the JIT.
+    """
     features = features if features is not None else feature_table(t)
     catalogue = materialize(S.scoring_catalogue(features, t.area_lookup))
     current = P.current_profiles(profiles if profiles is not None else t.profiles)
     validated = P.validated(current)
     accepted = P.with_scoring_terms(validated.filter("accepted").drop("accepted", "reason"))
+    accepted = materialize(accepted).repartition("profile_id")
     return RankingInputs(features, catalogue, current, validated, accepted)
 
 
@@ -55,9 +63,29 @@ def top_lists(scored: DataFrame, n: int = spec.TOP_N) -> DataFrame:
     return S.top_n(scored, n)
 
 
+def recommend_keys(inputs: RankingInputs, accepted: DataFrame | None = None, n: int = spec.TOP_N) -> DataFrame:
+    """Top-``n`` lists as (profile_id, area_code, score, rank) only.
+
+    Only these columns pass through the ranking window, so its sort moves
+    narrow rows; Catalyst prunes every other column of the pair product.
+    """
+    scored = scored_candidates(inputs, accepted).select("profile_id", "area_code", "score")
+    return top_lists(scored, n)
+
+
 def recommend(inputs: RankingInputs, accepted: DataFrame | None = None, n: int = spec.TOP_N) -> DataFrame:
-    """Top-``n`` lists with the full pair context (weights, values, tags) kept."""
-    return top_lists(scored_candidates(inputs, accepted), n)
+    """Top-``n`` lists with the full pair context (weights, values, tags, components).
+
+    The lists are ranked on narrow rows first; the context of the ``n`` kept
+    rows per profile is then joined back (profiles on ``profile_id``, which
+    both sides are already partitioned by, and the bounded catalogue as a
+    broadcast) and the score parts recomputed for those rows only.
+    """
+    accepted = accepted if accepted is not None else inputs.accepted
+    keys = recommend_keys(inputs, accepted, n).select("profile_id", "area_code", "rank")
+    catalogue, _ = bounded_broadcast(inputs.catalogue)
+    detail = keys.join(S.with_cosine_terms(accepted), "profile_id").join(catalogue, "area_code")
+    return S.score_pairs(detail)
 
 
 def labelled_accepted(inputs: RankingInputs, labels: DataFrame) -> DataFrame:

@@ -20,13 +20,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several branches of a plan reuse.
 
-    Uses a reliable checkpoint in the shared checkpoint folder, so the result
-    survives the loss of executors. Without a configured folder the table is
-    persisted and recomputed from its lineage on loss.
+    The table is written once as Parquet under the shared checkpoint folder
+    and read back, so it survives the loss of executors, is computed exactly
+    once, and carries size statistics for the planner.  Without a configured
+    folder it is persisted and recomputed from its lineage on loss.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    import uuid
+
+    base = checkpoint_dir(df.sparkSession)
+    if not base:
+        return df.persist()
+    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
@@ -52,3 +58,35 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's checkpoints and tables, under the shared checkpoint folder.
+
+    On a local master without a configured folder a temporary one is used, so
+    single-machine runs work out of the box; a cluster must configure one.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
+        base = tempfile.mkdtemp(prefix="roamrank-")
+    return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
+# The JVM does not JIT-compile methods longer than 8,000 bytes of bytecode.
+# Whole-stage code for the wide per-pair scoring expressions exceeds that and
+# would run in the bytecode interpreter; at this limit Spark falls back to
+# expression code split into small, compiled methods.
+HUGE_METHOD_LIMIT = "8000"
+_SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Apply the settings the jobs rely on, unless the session already chose its own."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, _SPARK_DEFAULT_HUGE_METHOD_LIMIT) == _SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, HUGE_METHOD_LIMIT)

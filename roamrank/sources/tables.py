@@ -111,6 +111,9 @@ class Tables:
     """Lazy access to the input tables of one base folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        from roamrank.session import tune_session
+
+        tune_session(spark)
         self.spark = spark
         self.folder = folder
 
