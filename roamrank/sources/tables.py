@@ -121,3 +121,19 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read ``path`` as a stream of Parquet files with the declared schema of table ``name``.
+
+    A stream source is a folder whose new files are picked up as they land;
+    when ``path`` is a single file, its folder is watched for files of that
+    name only.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import bandit as B
-from roamrank.sources.tables import SCHEMAS
+from roamrank.sources.tables import SCHEMAS, stream_table
 
 STATE_COLUMNS = ["arm", "name", "n", "a_matrix", "b_vector"]
 
 
 def feedback_stream(spark: SparkSession, path: str) -> DataFrame:
     """Feedback files under ``path`` read as a stream with the declared schema."""
-    return spark.readStream.schema(SCHEMAS["feedback"]).parquet(path)
+    return stream_table(spark, path, "feedback")
 
 
 def arm_sums_stream(events: DataFrame, arms: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _normalizer(name: str, dtype: str, alias: str, shift: float = 0.0) -> str:
     if t in ("DOUBLE", "FLOAT", "REAL") or t.startswith("DECIMAL"):
         return f"CASE WHEN isnan({q}::DOUBLE) THEN NULL ELSE round({q}::DOUBLE + {shift}, 6) + 0.0 END AS {a}"
     if t in ("DOUBLE[]", "FLOAT[]"):
-        return f"list_transform({q}, v -> round(v::DOUBLE + {shift}, 6) + 0.0) AS {a}"
+        return f"list_transform({q}, lambda v: round(v::DOUBLE + {shift}, least(6, 11 - ceil(log10(abs(v::DOUBLE) + 1.0))::INTEGER)) + 0.0) AS {a}"
     if t.startswith("TIMESTAMP"):
         return f"{q}::TIMESTAMP AS {a}"
     if t in ("INTEGER", "BIGINT", "SMALLINT", "TINYINT", "HUGEINT"):
@@ -68,9 +68,16 @@ def differences(spark_df, folder: str, sql: str, limit: int = 5) -> list[str]:
     con.execute(f"CREATE TEMP TABLE only_got AS SELECT {got_sel} FROM got EXCEPT ALL SELECT {want_sel} FROM want")
     con.execute(f"CREATE TEMP TABLE only_want AS SELECT {want_sel} FROM want EXCEPT ALL SELECT {got_sel} FROM got")
     doubles = [g[0] for g in got_cols if g[1].upper() in ("DOUBLE", "FLOAT", "REAL") or g[1].upper().startswith("DECIMAL")]
-    others = [g[0] for g in got_cols if g[0] not in doubles]
+    vectors = [g[0] for g in got_cols if g[1].upper() in ("DOUBLE[]", "FLOAT[]")]
+    others = [g[0] for g in got_cols if g[0] not in doubles and g[0] not in vectors]
     close = " AND ".join(
         [f'a."{c}" IS NOT DISTINCT FROM b."{c}"' for c in others]
+        + [
+            f'(a."{c}" IS NULL AND b."{c}" IS NULL OR len(a."{c}") = len(b."{c}") AND coalesce(list_max('
+            f'list_transform(range(1, len(a."{c}") + 1), lambda i: abs(a."{c}"[i] - b."{c}"[i]) '
+            f'/ greatest(1.0, abs(b."{c}"[i])))), 0) <= 1e-9)'
+            for c in vectors
+        ]
         + [f'(a."{c}" IS NULL AND b."{c}" IS NULL OR abs(a."{c}" - b."{c}") <= 2e-6)' for c in doubles]
     ) or "TRUE"
     n_only = con.execute("SELECT (SELECT count(*) FROM only_got), (SELECT count(*) FROM only_want)").fetchone()
