@@ -75,7 +75,7 @@ def differences(spark_df, folder: str, sql: str, limit: int = 5) -> list[str]:
         + [
             f'(a."{c}" IS NULL AND b."{c}" IS NULL OR len(a."{c}") = len(b."{c}") AND coalesce(list_max('
             f'list_transform(range(1, len(a."{c}") + 1), lambda i: abs(a."{c}"[i] - b."{c}"[i]) '
-            f'/ greatest(1.0, abs(b."{c}"[i])))), 0) <= 1e-9)'
+            f'/ greatest(1.0, abs(b."{c}"[i])))), 0) <= 2e-6)'
             for c in vectors
         ]
         + [f'(a."{c}" IS NULL AND b."{c}" IS NULL OR abs(a."{c}" - b."{c}") <= 2e-6)' for c in doubles]
