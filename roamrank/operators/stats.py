@@ -93,26 +93,23 @@ def pearson(y: str, x: str):
 
 
 def correlation_matrix(features: DataFrame, cols=None) -> DataFrame:
-    """Pearson r and pair count for every pair of features, lower triangle, in one aggregate."""
+    """Pearson r and pair count for every pair of features, lower triangle.
+
+    The table is unpivoted to (area, feature, value), paired with itself on
+    the area for features in column order, and reduced by one grouped
+    aggregate per feature pair, so the work grows linearly with the rows and
+    the plan stays the same for any number of features.
+    """
     cols = cols or spec.FEATURES
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs.append(F.regr_count(F.col(b), F.col(a)).alias(f"n{i}"))
-        aggs.append(pearson(b, a).alias(f"r{i}"))
-    one = features.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("feature_a"),
-                F.lit(b).alias("feature_b"),
-                F.col(f"n{i}").cast("bigint").alias("n"),
-                F.col(f"r{i}").alias("r"),
-            )
-            for i, (a, b) in enumerate(pairs)
-        ]
+    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
+    long = long_features(features, cols).withColumn("ord", order[F.col("feature")])
+    a = long.select("area_code", F.col("feature").alias("feature_a"), F.col("ord").alias("oa"), F.col("value").alias("x"))
+    b = long.select("area_code", F.col("feature").alias("feature_b"), F.col("ord").alias("ob"), F.col("value").alias("y"))
+    pairs = a.join(b, "area_code").filter(F.col("oa") < F.col("ob"))
+    r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
+    return pairs.groupBy("feature_a", "feature_b").agg(
+        F.regr_count("y", "x").cast("bigint").alias("n"), r.alias("r")
     )
-    return one.select(F.inline(entries))
 
 
 def median_quadrants(features: DataFrame, x: str = "cost_of_living_index", y: str = "safety_index") -> DataFrame:

@@ -14,7 +14,7 @@ from roamrank.operators import explain as X
 from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
-from roamrank.session import materialize
+from roamrank.session import bounded_broadcast, materialize
 from roamrank.sources.tables import Tables
 
 
@@ -139,31 +139,27 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         "profile_id", F.upper(strip_space("target")).alias("area_code")
     ).join(inputs.accepted.select("profile_id"), "profile_id", "left_semi")
     asked = inputs.accepted.join(requests.select("profile_id"), "profile_id", "left_semi")
-    ranked = S.competition_rank(R.scored_candidates(inputs, asked))
-    detail = ranked.select(
-        "profile_id",
-        "area_code",
-        "rank",
-        "score",
-        "base_sim",
-        (F.col("climate_warm") & F.col("area_warm")).alias("climate_match"),
-        F.array_sort(F.array_intersect("languages", "area_languages")).alias("shared_languages"),
-        F.transform(X.pros_column(), lambda e: e["feature"]).alias("pros"),
-        F.transform(X.cons_column(), lambda e: e["feature"]).alias("cons"),
-    )
-    joined = requests.join(detail, ["profile_id", "area_code"], "left")
-    status = F.when(F.col("score").isNotNull(), "ranked").otherwise("filtered_out")
-    return joined.select(
+    # Rank on narrow rows, keep the requested pairs, then attach the pair
+    # context and build scores' parts, pros and cons for those pairs only.
+    keys = R.scored_candidates(inputs, asked).select("profile_id", "area_code", "score")
+    ranked = S.competition_rank(keys).withColumnRenamed("score", "ranked_score")
+    hits = requests.join(ranked, ["profile_id", "area_code"], "left")
+    catalogue, _ = bounded_broadcast(inputs.catalogue)
+    context = hits.join(S.with_cosine_terms(asked), "profile_id").join(catalogue, "area_code", "left")
+    detail = S.score_pairs(context)
+    listed = F.col("ranked_score").isNotNull()
+    status = F.when(listed, "ranked").otherwise("filtered_out")
+    return detail.select(
         "profile_id",
         "area_code",
         status.alias("status"),
         F.col("rank").cast("int").alias("rank"),
-        "score",
-        "base_sim",
-        "climate_match",
-        "shared_languages",
-        "pros",
-        "cons",
+        F.col("ranked_score").alias("score"),
+        F.when(listed, F.col("base_sim")).alias("base_sim"),
+        F.when(listed, F.col("climate_warm") & F.col("area_warm")).alias("climate_match"),
+        F.when(listed, F.array_sort(F.array_intersect("languages", "area_languages"))).alias("shared_languages"),
+        F.when(listed, F.transform(X.pros_column(), lambda e: e["feature"])).alias("pros"),
+        F.when(listed, F.transform(X.cons_column(), lambda e: e["feature"])).alias("cons"),
     )
 
 
