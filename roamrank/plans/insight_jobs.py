@@ -157,3 +157,11 @@ def segment_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     assigned = _best_partition(t)
     labels = SG.label_clusters(_features(t), assigned, t.area_lookup)
     return _features(t).select("area_code", "name").join(labels, "area_code")
+
+
+def density_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """HDBSCAN segments (min cluster size 4, min samples 2) of the standardized areas; noise is -1."""
+    from roamrank.operators.density import MIN_CLUSTER_SIZE, MIN_SAMPLES
+    from roamrank.operators.density import density_segments as hdbscan
+
+    return hdbscan(_points(Tables(spark, folder)), MIN_CLUSTER_SIZE, MIN_SAMPLES)

@@ -177,3 +177,24 @@ def test_silhouette_matches_brute_force(spark):
         s.append((b - a) / max(a, b))
     assert got.k == 4 and got.n == 20
     assert got.silhouette == pytest.approx(float(np.mean(s)), abs=1e-9)
+
+
+def test_density_segments_finds_planted_groups_and_noise(spark):
+    from roamrank.operators.density import density_segments
+
+    rng = np.random.default_rng(5)
+    rows, truth = [], {}
+    for c, center in enumerate([(0.0, 0.0), (20.0, 0.0), (0.0, 20.0)]):
+        for i in range(8):
+            code = f"D{c}{i}"
+            rows.append((code, center[0] + float(rng.normal(0, 0.5)), center[1] + float(rng.normal(0, 0.5))))
+            truth[code] = c
+    rows.append(("ZZZ", 60.0, 60.0))  # a far, isolated point is noise
+    points = spark.createDataFrame(rows, "area_code string, x double, y double")
+    got = {r.area_code: r.cluster for r in density_segments(points, 4, 2).collect()}
+    assert got["ZZZ"] == -1
+    groups = {}
+    for code, c in truth.items():
+        groups.setdefault(c, set()).add(got[code])
+    assert all(len(v) == 1 and -1 not in v for v in groups.values())
+    assert len({next(iter(v)) for v in groups.values()}) == 3
