@@ -165,3 +165,10 @@ def density_segments(spark: SparkSession, folder: str) -> DataFrame:
     from roamrank.operators.density import density_segments as hdbscan
 
     return hdbscan(_points(Tables(spark, folder)), MIN_CLUSTER_SIZE, MIN_SAMPLES)
+
+
+def embed_2d(spark: SparkSession, folder: str) -> DataFrame:
+    """Display coordinates of the standardized areas from a 12-neighbour graph embedding."""
+    from roamrank.operators.embedding import embed_2d as embed
+
+    return embed(_points(Tables(spark, folder)))

@@ -198,3 +198,29 @@ def test_density_segments_finds_planted_groups_and_noise(spark):
         groups.setdefault(c, set()).add(got[code])
     assert all(len(v) == 1 and -1 not in v for v in groups.values())
     assert len({next(iter(v)) for v in groups.values()}) == 3
+
+
+def test_embedding_keeps_planted_groups_apart(spark):
+    from roamrank.operators.embedding import curve_parameters, embed_2d
+
+    a, b = curve_parameters(0.1)
+    assert a == pytest.approx(1.58, abs=0.1) and b == pytest.approx(0.9, abs=0.05)
+    rng = np.random.default_rng(9)
+    rows, truth = [], {}
+    for c in range(3):
+        center = np.zeros(6)
+        center[c] = 12.0
+        for i in range(15):
+            code = f"E{c}{i:02d}"
+            rows.append((code, *map(float, center + rng.normal(0, 0.6, 6))))
+            truth[code] = c
+    points = spark.createDataFrame(rows, ["area_code", *[f"f{i}" for i in range(6)]])
+    coords = {r.area_code: (r.x, r.y) for r in embed_2d(points, k=8, epochs=25).collect()}
+    codes = sorted(coords)
+    xy = np.array([coords[c] for c in codes])
+    kept = 0
+    for i, c in enumerate(codes):
+        d = np.linalg.norm(xy - xy[i], axis=1)
+        d[i] = np.inf
+        kept += truth[codes[int(np.argmin(d))]] == truth[c]
+    assert kept / len(codes) >= 0.9
