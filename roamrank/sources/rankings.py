@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.functions.columns import nan_to_null, strip_space
-from roamrank.session import spread
+from roamrank.session import materialize, spread
 
 _TABLE = r"(?is)<table\b[^>]*>.*?</table>"
 _T2_TABLE = r"(?is)^<table\b[^>]*\bid\s*=\s*[\"']?t2(?:[\"'\s>]|$).*"
@@ -195,4 +195,6 @@ def collect_rankings(pages: DataFrame, patterns=None) -> DataFrame:
     A section's newest page that holds no ranking table yields nothing, so the
     section falls back to its newest page that does.
     """
-    return merge_ranking_sections(lenient_numbers(pages, patterns), patterns)
+    # The typed rows feed two branches (newest page per section, and the rows
+    # themselves); writing them once keeps the HTML from being parsed twice.
+    return merge_ranking_sections(materialize(lenient_numbers(pages, patterns)), patterns)
