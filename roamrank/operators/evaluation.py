@@ -110,11 +110,12 @@ def best_and_missed(ndcg: DataFrame, n_best: int = 5, n_missed: int = 8) -> Data
     Both are top-k reports: Spark plans each as a partial top-k per partition
     and a final merge of k rows, never a global sort.
     """
-    best_w = Window.orderBy(F.col("ndcg").desc(), F.col("profile_id").asc())
+    best_order = [F.col("ndcg").desc(), F.col("profile_id").asc()]
     best = (
         ndcg.filter("hit")
-        .withColumn("position", F.row_number().over(best_w))
-        .filter(F.col("position") <= n_best)
+        .orderBy(*best_order)
+        .limit(n_best)
+        .withColumn("position", F.row_number().over(Window.orderBy(*best_order)))
         .select(
             F.lit("best").alias("kind"),
             F.col("position").cast("int").alias("position"),
@@ -124,10 +125,11 @@ def best_and_missed(ndcg: DataFrame, n_best: int = 5, n_missed: int = 8) -> Data
         )
     )
     counts = ndcg.filter(~F.col("hit")).groupBy("target").agg(F.count("*").alias("misses"))
-    miss_w = Window.orderBy(F.col("misses").desc(), F.col("target").asc())
+    miss_order = [F.col("misses").desc(), F.col("target").asc()]
     missed = (
-        counts.withColumn("position", F.row_number().over(miss_w))
-        .filter(F.col("position") <= n_missed)
+        counts.orderBy(*miss_order)
+        .limit(n_missed)
+        .withColumn("position", F.row_number().over(Window.orderBy(*miss_order)))
         .select(
             F.lit("missed").alias("kind"),
             F.col("position").cast("int").alias("position"),
