@@ -227,3 +227,8 @@ def rank_with_weights(spark: SparkSession, folder: str) -> DataFrame:
     return arm_ranked(inputs, t.policy_arms).select("profile_id", "arm", "rank", "area_code", "score")
 
 
+
+
+def rejected_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Current profiles that fail validation, with the first failing check."""
+    return P.rejected_profiles(P.current_profiles(Tables(spark, folder).profiles))
