@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamrank.llm import mixing, repeated_spans, simhash
+from roamrank.llm import (
+    cap_filters,
+    edit_counts,
+    host_trust,
+    mixing,
+    neighbours,
+    ngram_contrast,
+    packing,
+    repeated_spans,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +39,56 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """A training mixture in which small sources are repeated and large ones thinned out."""
     return mixing.mix(_table(spark, folder, "documents"))
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into windows of 4,096 tokens.
+
+    The tokenizer file is taken from the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, folder, "documents"), tokenizer)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled documents that are not held out."""
+    docs = _table(spark, folder, "documents")
+    scores = toxicity.score(docs, toxicity.train_on_labels(docs, _table(spark, folder, "labels")))
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to near-duplicates, its group, and whether it is the one to keep."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return cap_filters.near_duplicates(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules or by its host's place in the link graph."""
+    return host_trust.judge(_table(spark, folder, "pages"))
+
+
+def closeness_to_good_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better each document fits a model of good documents than one of the whole corpus."""
+    docs = _table(spark, folder, "documents")
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    return ngram_contrast.contrast(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+#: E-mail addresses and long hexadecimal keys.
+PRIVATE = r"[\w.+-]+@[\w-]+\.[\w.-]+\w|\b[0-9a-f]{32,}\b"
+
+
+def counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of each document before and after e-mail addresses and keys are masked.
+
+    The tokenizer file is taken from the folder that TOKENIZER_DIR names.
+    """
+    docs = edit_counts.replacements(_table(spark, folder, "documents"), PRIVATE, "[private]")
+    return edit_counts.count_edited(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
