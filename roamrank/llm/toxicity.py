@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from roamrank.llm import arrow
 
 # Most labelled texts of each class that training takes; they are chosen by a hash of their text.
-MAX_EXAMPLES = 3_000
+MAX_EXAMPLES = 2_000
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
@@ -75,7 +76,7 @@ def _top(scores: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return places[np.searchsorted(places, begins)]
 
 
-def train(texts: list[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
+def train(texts: Iterable[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
     """Fit embeddings and output layer to texts marked toxic (1) or not (0).
 
     N-grams start from how much more often toxic texts have them than others.
@@ -86,11 +87,16 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
         return Model(np.zeros(BUCKETS), 9.0 if len(toxic) and toxic[0] else -9.0)
     ids: dict[str, int] = {}
     # an empty word stands for a text without words
-    words = [np.array([ids.setdefault(w, len(ids)) for w in set(_words(t)) or {""}], dtype=np.int64) for t in texts]
-    word_grams = [grams(w) for w in ids]
-    sizes = np.array([len(g) for g in word_grams])
+    words = [np.array([ids.setdefault(w, len(ids)) for w in set(_words(t)) or {""}], dtype=np.int32) for t in texts]
+    flat, sizes = array("i"), np.zeros(len(ids), dtype=np.int64)
+    for i, w in enumerate(ids):
+        found = grams(w)
+        flat.extend(found)
+        sizes[i] = len(found)
+    n_ids = len(ids)
+    del ids
+    gram = np.frombuffer(flat, dtype=np.int32)
     begins = np.cumsum(sizes) - sizes
-    gram = np.array([g for each in word_grams for g in each], dtype=np.int64)
     n_words = np.array([len(w) for w in words])
     first = np.cumsum(n_words) - n_words
     word = np.concatenate(words)
@@ -116,7 +122,7 @@ def train(texts: list[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
         bias = -np.median(z) if bias is None else bias
         wrong = weight * (1 / (1 + np.exp(-np.clip(z + bias, -30, 30))) - toxic)
         # back from the most toxic words to their n-grams
-        by_word = np.bincount(word[top], weights=wrong, minlength=len(ids)) / sizes
+        by_word = np.bincount(word[top], weights=wrong, minlength=n_ids) / sizes
         hit = np.flatnonzero(by_word)
         by_gram = np.bincount(
             gram[arrow.ragged(begins[hit], sizes[hit])], weights=np.repeat(by_word[hit], sizes[hit]), minlength=BUCKETS
@@ -135,7 +141,7 @@ def train_on(examples: DataFrame) -> Model:
         examples.where(F.col("toxic") == label).select("text", "toxic").orderBy(F.xxhash64("text"), "text").limit(MAX_EXAMPLES).toPandas()
         for label in (0, 1)
     ]
-    texts = [(t or "").encode() for part in chosen for t in part["text"]]
+    texts = ((t or "").encode() for part in chosen for t in part["text"])
     return train(texts, np.concatenate([np.full(len(part), label) for label, part in enumerate(chosen)]))
 
 
