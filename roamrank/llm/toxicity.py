@@ -40,6 +40,10 @@ MAX_WORDS = 1_000_000
 def grams(word: str) -> list[int]:
     """Buckets of a word's character n-grams, its ends marked, and of the whole word."""
     marked = f"<{word}>"
+    if marked.isascii():
+        marked = marked.encode()
+        found = [marked[i : i + n] for n in GRAM_LENGTHS for i in range(len(marked) - n + 1)]
+        return [zlib.crc32(g) % BUCKETS for g in (*found, marked)]
     found = [marked[i : i + n] for n in GRAM_LENGTHS for i in range(len(marked) - n + 1)]
     return [zlib.crc32(g.encode()) % BUCKETS for g in (*found, marked)]
 
@@ -55,17 +59,15 @@ class Model:
     weights: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        return float(self.weights[grams(word)].mean())
-
 
 class _WordScores(dict):
     def __init__(self, model: Model) -> None:
         super().__init__()
-        self.model = model
+        self.weights = model.weights.tolist()
 
     def __missing__(self, word: str) -> float:
-        score = self[word] = self.model.word(word)
+        found = grams(word)
+        score = self[word] = sum(map(self.weights.__getitem__, found)) / len(found)
         return score
 
 
