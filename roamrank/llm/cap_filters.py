@@ -150,7 +150,6 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         .groupBy("filter", "size", "part", "parts")
         .agg(F.collect_list(F.struct("vec_id", "unit", F.slice("filters", 1, F.col("at")).alias("filters"))).alias("rows"))
     )
-    blocks = materialize(blocks)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def side(rows: pa.ListScalar) -> dict:

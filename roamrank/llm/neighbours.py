@@ -119,8 +119,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     own id.  Vectors that are null, empty or zero or hold null or non-finite
     components take no part, and only vectors of equal length are compared.
     """
-    trees = materialize(_blocks(_usable(vectors), TREE_ROWS, "tree"))
-    asked = materialize(_blocks(_usable(queries), QUERY_ROWS, "ask"))
+    # blocks are wide rows, which column batches of a written table would hold by the thousand
+    trees = _blocks(materialize(_usable(vectors)), TREE_ROWS, "tree")
+    asked = _blocks(materialize(_usable(queries)), QUERY_ROWS, "ask")
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

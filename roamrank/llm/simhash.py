@@ -132,7 +132,7 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["left", "right"])
 
     spark = distinct.sparkSession
-    pairs = _tile_pairs(materialize(_tiles(distinct)), max_bits).select("left_prints", "prints", "left_ids", "ids")
+    pairs = _tile_pairs(_tiles(distinct), max_bits).select("left_prints", "prints", "left_ids", "ids")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     return pairs.repartition(tasks).mapInArrow(compare, "left long, right long")
 
