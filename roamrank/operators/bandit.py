@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stri
 
 from roamrank import spec
 from roamrank.functions.columns import round_half_even
+from roamrank.session import materialize
 
 D = spec.CONTEXT_DIM
 _PAIRS = [(i, j) for i in range(D) for j in range(i, D)]
@@ -151,6 +152,46 @@ def linucb_select(contexts: DataFrame, model: DataFrame, alpha: float = spec.LIN
     return choose_arm(arm_scores(contexts, model, alpha), "ucb")
 
 
+def batch_ends(total: int, growth: float) -> list[int]:
+    """Ends of training batches over ``total`` steps: single steps first, then each a share of all steps before it."""
+    ends = [0]
+    while ends[-1] < total:
+        ends.append(min(total, ends[-1] + max(1, int(growth * ends[-1]))))
+    return ends[1:]
+
+
+def replay_policy(
+    contexts: DataFrame, rewards: DataFrame, arms: DataFrame, alpha: float = spec.LINUCB_ALPHA, growth: float = 0.5
+) -> DataFrame:
+    """Train LinUCB over ``(step, profile_id, context)`` in step order, from 0; the training history.
+
+    ``rewards`` has each profile's reward under every arm.  A batch chooses its
+    arms with the model fitted to all earlier batches.  Batches grow with what
+    is already learnt, so every arm is tried within a few steps and the number
+    of batches grows with the logarithm of the steps.  ``growth`` 0 trains step
+    by step.
+    """
+    rewards = materialize(rewards.select("profile_id", "arm", "reward"))
+    contexts = materialize(contexts.select("step", "profile_id", "context"))
+    baseline = rewards.where("arm = 0").select("profile_id", F.col("reward").alias("baseline"))
+    history, begin = None, 0
+    sums = arm_sums(contexts.limit(0).select(F.lit(0).alias("arm"), "context", F.lit(0.0).alias("reward")))
+    for number, end in enumerate(batch_ends(contexts.count(), growth)):
+        model = materialize(fit_model(sums_to_arrays(sums, arms)))
+        batch = contexts.where((F.col("step") >= begin) & (F.col("step") < end))
+        chosen = choose_arm(arm_scores(batch, model, alpha), "ucb")
+        told = batch.join(chosen, "profile_id").join(rewards, ["profile_id", "arm"]).join(baseline, "profile_id")
+        told = materialize(told.withColumn("batch", F.lit(number)))
+        both = arm_sums(told) if history is None else sums.unionByName(arm_sums(told))
+        sums = materialize(both.groupBy("arm").agg(*[F.sum(c).alias(c) for c in both.columns if c != "arm"]))
+        history = told if history is None else history.unionByName(told)
+        begin = end
+    columns = ["step", "batch", "profile_id", "arm", "ucb", "reward", "baseline"]
+    if history is None:
+        return contexts.selectExpr("step", "0 as batch", "profile_id", "0 as arm", "0D as ucb", "0D as reward", "0D as baseline")
+    return history.select(*columns)
+
+
 def linucb_greedy(contexts: DataFrame, model: DataFrame) -> DataFrame:
     return choose_arm(arm_scores(contexts, model, 0.0), "predicted")
 

@@ -25,11 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from roamrank.session import bounded_broadcast, materialize
+from roamrank.session import materialize
 
 MIN_CLUSTER_SIZE = 4
 MIN_SAMPLES = 2
-MAX_ROUNDS = 64
 
 LABEL_SCHEMA = StructType([StructField("area_code", StringType()), StructField("cluster", IntegerType())])
 
@@ -46,7 +45,7 @@ def pair_distances(points: DataFrame) -> DataFrame:
     """(a, b, d) for every ordered pair of distinct points."""
     cols = [c for c in points.columns if c != "area_code"]
     left = points.select(F.col("area_code").alias("a"), *[F.col(c).alias(f"a_{c}") for c in cols])
-    right, _ = bounded_broadcast(points.select(F.col("area_code").alias("b"), *[F.col(c).alias(f"b_{c}") for c in cols]))
+    right = points.select(F.col("area_code").alias("b"), *[F.col(c).alias(f"b_{c}") for c in cols])
     return left.crossJoin(right).filter(F.col("a") != F.col("b")).select("a", "b", _distance(cols).alias("d"))
 
 
@@ -73,7 +72,7 @@ def spanning_forest(edges: DataFrame, points: DataFrame) -> DataFrame:
     """
     labels = materialize(points.select(F.col("area_code").alias("point"), F.col("area_code").alias("comp")))
     chosen = None
-    for _ in range(MAX_ROUNDS):
+    while True:
         la = labels.select(F.col("point").alias("a"), F.col("comp").alias("ca"))
         lb = labels.select(F.col("point").alias("b"), F.col("comp").alias("cb"))
         tagged = edges.join(la, "a").join(lb, "b").filter(F.col("ca") != F.col("cb"))
@@ -102,7 +101,7 @@ def _merge_components(labels: DataFrame, picked: DataFrame) -> DataFrame:
     )
     mapping = labels.select(F.col("comp").alias("ca")).distinct().withColumn("to", F.col("ca"))
     mapping = materialize(mapping)
-    for _ in range(MAX_ROUNDS):
+    while True:
         hop = links.join(mapping.withColumnRenamed("ca", "cb").withColumnRenamed("to", "to_b"), "cb")
         proposals = hop.groupBy("ca").agg(F.min("to_b").alias("cand"))
         updated = mapping.join(proposals, "ca", "left").select(

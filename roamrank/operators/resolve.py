@@ -51,6 +51,9 @@ def resolve_keys(keys: DataFrame, area_lookup: DataFrame, aliases: DataFrame) ->
     direct = keys.join(alias_map, "key", "left").join(exact_map, "key", "left")
 
     pending = direct.filter(F.col("alias_code").isNull() & F.col("exact_code").isNull()).select("key")
+    # a longer name is more than the allowed edits away from every area's name
+    longest = areas.agg(F.max(F.length("area_key")).alias("longest"))
+    pending = pending.crossJoin(F.broadcast(longest)).where(F.length("key") <= F.col("longest") + MAX_EDIT_DISTANCE)
     left = pending.select("key", F.explode(deletion_variants("key")).alias("variant"))
     right = areas.select("area_code", "area_key", F.explode(deletion_variants("area_key")).alias("variant"))
     pairs = left.join(right, "variant").select("key", "area_code", "area_key").distinct()

@@ -23,10 +23,8 @@ from roamrank import spec
 from roamrank.functions.columns import cheapest_tier, round_half_even
 from roamrank.operators.prepare import invert_features
 from roamrank.operators.resolve import lookup_areas
-from roamrank.session import bounded_broadcast
 
 PASSPORT_FEATURES = ["ru_visa_free", "schengen", "ru_sanctions_risk", "ru_banking_access"]
-SALT_BUCKETS = 64
 COMPONENTS = [
     "base_sim",
     "cluster_bonus",
@@ -79,14 +77,7 @@ def candidate_pairs(profiles: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``profiles`` need a ``tier`` column; ``catalogue`` comes from
     ``scoring_catalogue``.  A null cost never qualifies.
     """
-    by_tier = _tiers_affording(catalogue)
-    small, is_small = bounded_broadcast(by_tier)
-    if is_small:
-        return profiles.join(small, "tier")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
-    salted_areas = by_tier.withColumn("salt", salts)
-    salted_profiles = profiles.withColumn("salt", F.pmod(F.xxhash64("profile_id"), F.lit(SALT_BUCKETS)).cast("int"))
-    return salted_profiles.join(salted_areas, ["tier", "salt"]).drop("salt")
+    return profiles.join(_tiers_affording(catalogue), "tier")
 
 
 def profiles_without_candidates(profiles: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -186,6 +177,6 @@ def arm_factors(arms: DataFrame) -> DataFrame:
 
 def with_arm_weights(profiles: DataFrame, arms: DataFrame) -> DataFrame:
     """Profiles × arms with ``aw_<feature>`` = weight × the arm's factor (not re-rounded)."""
-    factors, _ = bounded_broadcast(arm_factors(arms))
+    factors = arm_factors(arms)
     joined = profiles.crossJoin(factors)
     return joined.withColumns({f"aw_{f}": F.col(f"w_{f}") * F.col(f"f_{f}") for f in spec.SCORING_FEATURES})

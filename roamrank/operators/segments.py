@@ -10,17 +10,18 @@ over each segment's centroid, size and region mix, written as one ``CASE``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.functions.columns import hash_uniform
 from roamrank.operators.resolve import lookup_areas
-from roamrank.session import bounded_broadcast, materialize
+from roamrank.session import materialize
 
 # Largest number of points the sampled silhouette measures exactly per point.
 SILHOUETTE_SAMPLE = 5_000
-MAX_POLISH_STEPS = 50
 
 
 def _sq_dist(cols: list[str], left: str, right: str) -> Column:
@@ -108,8 +109,7 @@ def point_columns(points: DataFrame) -> list[str]:
 def assign_nearest(points: DataFrame, centroids: DataFrame, cols: list[str]) -> DataFrame:
     """Each point's nearest centroid (ties to the smaller id) and squared distance."""
     cents = centroids.select("cluster", *[F.col(c).alias(f"c_{c}") for c in cols])
-    small, _ = bounded_broadcast(cents)
-    pairs = points.crossJoin(small).withColumn("d2", _sq_dist(cols, "", "c_"))
+    pairs = points.crossJoin(cents).withColumn("d2", _sq_dist(cols, "", "c_"))
     best = pairs.groupBy("area_code").agg(F.min(F.struct("d2", "cluster")).alias("b"))
     return best.select("area_code", F.col("b.cluster").alias("cluster"), F.col("b.d2").alias("d2"))
 
@@ -120,12 +120,42 @@ def centroids_of(points: DataFrame, assigned: DataFrame, cols: list[str]) -> Dat
     )
 
 
+def _fill_empty(assigned: DataFrame, k: int) -> DataFrame:
+    """Give every cluster without members the point that lies farthest from its centroid."""
+    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}  # k rows
+    empty = [c for c in range(k) if c not in sizes]
+    if not empty:
+        return assigned
+    # the first member of a cluster stays, so that none is emptied
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy("d2", "area_code"))
+    far = assigned.withColumn("place", place).where("place > 1").orderBy(F.desc("d2"), "area_code").limit(len(empty))
+    taken = far.select("area_code", (F.row_number().over(Window.orderBy(F.desc("d2"), "area_code")) - 1).alias("nth"))
+    new = F.element_at(F.array(*[F.lit(c) for c in empty]), F.col("nth") + 1)
+    stays = F.col("nth").isNull()
+    filled = assigned.join(taken, "area_code", "left")
+    return materialize(
+        filled.select(
+            "area_code",
+            F.when(stays, F.col("cluster")).otherwise(new).alias("cluster"),
+            F.when(stays, F.col("d2")).otherwise(0.0).alias("d2"),
+        )
+    )
+
+
+def _own_distances(points: DataFrame, assigned: DataFrame, cols: list[str]) -> DataFrame:
+    """Each point's squared distance to the mean of its cluster."""
+    cents = centroids_of(points, assigned, cols).select("cluster", *[F.col(c).alias(f"c_{c}") for c in cols])
+    joined = points.join(assigned, "area_code").join(cents, "cluster")
+    return joined.select("area_code", "cluster", _sq_dist(cols, "", "c_").alias("d2"))
+
+
 def kmeans_assign(points: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """A converged Lloyd partition of the points into ``k`` clusters, with its inertia.
 
     MLlib's k-means (k-means|| start) gives the centroids; Lloyd steps in
-    DataFrames then repeat until no point moves, so every point ends at its
-    nearest member mean.  Cluster ids are renumbered 0..k-1 by first member.
+    DataFrames then repeat until no point moves.  A cluster that runs empty
+    takes the farthest point, so all k have members if there are k points.
+    Cluster ids are renumbered 0..k-1 by first member.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -135,17 +165,18 @@ def kmeans_assign(points: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = materialize(model.transform(vec).select("area_code", F.col("cluster").cast("int").alias("cluster")))
-    for _ in range(MAX_POLISH_STEPS):
-        cents = materialize(centroids_of(points, assigned, cols))
-        moved = assign_nearest(points, cents, cols)
-        moved = materialize(moved)
-        changed = moved.join(assigned.withColumnRenamed("cluster", "old"), "area_code").filter(
-            F.col("cluster") != F.col("old")
-        )
+    least = None
+    while True:
+        moved = materialize(assign_nearest(points, centroids_of(points, assigned, cols), cols))
+        moved = _fill_empty(moved, k)
+        changes = moved.join(assigned.withColumnRenamed("cluster", "old"), "area_code").where("cluster <> old").count()
         assigned = moved.select("area_code", "cluster")
-        if changed.limit(1).count() == 0:
+        inertia = moved.agg(F.sum("d2")).first()[0]
+        # rounding can keep equally good partitions in turn
+        if not changes or (least is not None and inertia >= least * (1 - 1e-12)):
             break
-    final = assign_nearest(points, centroids_of(points, assigned, cols), cols)
+        least = inertia
+    final = _own_distances(points, assigned, cols)
     order = final.groupBy("cluster").agg(F.min("area_code").alias("first"))
     renum = order.select("cluster", (F.row_number().over(Window.orderBy("first")) - 1).cast("int").alias("cid"))
     inertia = final.agg(F.sum("d2").alias("inertia"))
@@ -167,8 +198,7 @@ def silhouette_points(points: DataFrame, assignment: DataFrame, sample: DataFram
     labelled = points.join(assignment.select("area_code", F.col("cluster").cast("string").alias("cluster")), "area_code")
     left = labelled if sample is None else labelled.join(sample, "area_code", "left_semi")
     right = labelled.select(F.col("area_code").alias("o_code"), F.col("cluster").alias("o_cluster"), *[F.col(c).alias(f"o_{c}") for c in cols])
-    small, _ = bounded_broadcast(right)
-    pairs = left.crossJoin(small).filter(F.col("area_code") != F.col("o_code"))
+    pairs = left.crossJoin(right).filter(F.col("area_code") != F.col("o_code"))
     dist = pairs.select("area_code", "cluster", "o_cluster", F.sqrt(_sq_dist(cols, "", "o_")).alias("d"))
     sizes = labelled.groupBy(F.col("cluster").alias("o_cluster")).agg(F.count("*").alias("size"))
     per = dist.groupBy("area_code", "cluster", "o_cluster").agg(F.sum("d").alias("sum_d")).join(
@@ -245,101 +275,78 @@ def elbow_k(sweep: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ names
 
-# Segment label rules, first match wins: thresholds on centroid means of the
-# scaled features, on the segment size n and on macro-region shares.
-REGION_FOR_SHARE = {
-    "latam": "Latin America",
-    "s_asia": "South Asia",
-    "e_asia": "East Asia",
-    "gulf": "Middle East",
-    "africa": "Sub-Saharan Africa",
-    "balkan": "Balkans/Caucasus",
-}
-ANGLOSPHERE_REGIONS = ["North America", "Oceania", "British Isles"]
-REGION_LABELS = {
-    "Balkans/Caucasus": "Easy emigration (Balkans/Caucasus)",
-    "Central/Eastern Europe": "Central and Eastern Europe",
-    "Southern Europe": "Southern Europe (Mediterranean)",
-    "North Africa": "North Africa",
-}
-LABEL_FEATURES = {
-    "gdp_per_capita": 0.5,
-    "cost_of_living_index": 0.5,
-    "safety_index": 0.5,
-    "healthcare_index": 0.5,
-    "eu_member": 0.0,
-    "schengen": 0.0,
-    "digital_nomad_visa": 0.0,
-    "residency_difficulty": 0.5,
+# What names look at.  A segment is high or low in a trait if its mean lies at
+# least STANDS_OUT of the scale above or below the mean of all areas.
+TRAITS = {
+    "income": "gdp_per_capita",
+    "cost": "cost_of_living_index",
+    "safety": "safety_index",
+    "health": "healthcare_index",
+    "nomads": "digital_nomad_visa",
+    "hurdles": "residency_difficulty",
+    "union": "eu_member",
 }
-
-
-def label_column() -> Column:
-    """The ordered naming rules as one expression over a segment profile row."""
-    c = F.col
-    gdp, cost, safety, health = c("gdp_per_capita"), c("cost_of_living_index"), c("safety_index"), c("healthcare_index")
-    eu, sch, dnv, n, region = c("eu_member"), c("schengen"), c("digital_nomad_visa"), c("n"), c("region")
-    share = {k: c(f"share_{k}") for k in REGION_FOR_SHARE}
-    developing = (
-        F.when(share["latam"] >= 0.35, F.when(share["balkan"] >= 0.15, F.lit("Latin America, Balkans and the developing world")).otherwise(F.lit("Latin America and the developing world")))
-        .when(share["s_asia"] >= 0.25, F.lit("South Asia and the developing world"))
-        .when(share["africa"] >= 0.25, F.lit("Africa and the developing world"))
-        .otherwise(F.lit("Developing world: affordable countries"))
-    )
-    region_label = F.create_map(*[F.lit(x) for kv in REGION_LABELS.items() for x in kv])[region]
-    return (
-        F.when((eu >= 0.6) & (gdp >= 0.55) & (cost >= 0.55), F.lit("Wealthy Europe (EU)"))
-        .when((eu >= 0.6) & (cost < 0.48), F.lit("Affordable Europe (EU)"))
-        .when((sch >= 0.5) & (gdp >= 0.45), F.lit("Schengen, high living standard"))
-        .when(region.isin(*ANGLOSPHERE_REGIONS) & (gdp >= 0.4), F.lit("Anglosphere, high living standard"))
-        .when((share["e_asia"] >= 0.35) & (share["gulf"] >= 0.30), F.lit("Wealthy Asia and the Gulf"))
-        .when(
-            share["e_asia"] >= 0.40,
-            F.when((gdp >= 0.20) | (health >= 0.50), F.lit("Developed East Asia")).otherwise(F.lit("East Asia")),
-        )
-        .when((share["gulf"] >= 0.40) & (gdp >= 0.20), F.lit("Middle East business hubs"))
-        .when((region == "Southeast Asia") & (cost < 0.45), F.lit("Affordable Southeast Asia"))
-        .when(n >= 15, developing)
-        .when(n == 1, F.concat(F.lit("Single country ("), c("first_member"), F.lit(")")))
-        .when(
-            region == "Latin America",
-            F.when(cost < 0.42, F.lit("Affordable Latin America")).otherwise(F.lit("Latin America")),
-        )
-        .when(region_label.isNotNull(), region_label)
-        .when((gdp >= 0.55) & (safety >= 0.55), F.lit("Developed safe countries"))
-        .when(cost <= 0.30, F.lit("Very affordable countries"))
-        .when(safety >= 0.60, F.lit("Safe middle-income countries"))
-        .when((dnv >= 0.60) & (cost < 0.40), F.lit("Affordable for digital nomads"))
-        .otherwise(F.concat(F.lit("Mixed cluster ("), region, F.lit(")")))
-    )
+STANDS_OUT = 0.12
+
+# Names and their conditions; the first that holds wins.  ``home`` tells that
+# two thirds of the segment lie in one macro region.
+NAME_RULES = [
+    ("{first_member} on its own", "n = 1"),
+    ("A pair from {region}", "n = 2 AND home"),
+    ("Prosperous and safe {region}", "home AND high_income AND high_safety"),
+    ("Prosperous {region}", "home AND high_income"),
+    ("Safe {region} on a small budget", "home AND low_cost AND high_safety"),
+    ("{region} on a small budget", "home AND low_cost"),
+    ("{region} with visas for remote work", "home AND high_nomads"),
+    ("{region}", "home"),
+    ("Safe places with high incomes and good care", "high_income AND high_safety AND high_health"),
+    ("Places with high incomes and high prices", "high_income AND high_cost"),
+    ("Places inside the union", "high_union"),
+    ("Cheap places that are easy to settle in", "low_cost AND low_hurdles"),
+    ("Safe places on a small budget", "low_cost AND high_safety"),
+    ("Places on a small budget", "low_cost"),
+    ("Places with visas for remote work", "high_nomads"),
+    ("Places that call for caution", "low_safety"),
+    ("A mix led by {region}", "true"),
+]
+
+
+def name_column() -> Column:
+    """The first name whose condition holds for a row of ``segment_profiles``."""
+    name = None
+    for template, condition in NAME_RULES:
+        parts = re.split(r"\{(\w+)\}", template)
+        text = F.concat(*[F.col(part) if i % 2 else F.lit(part) for i, part in enumerate(parts)])
+        name = F.when(F.expr(condition), text) if name is None else name.when(F.expr(condition), text)
+    return name
 
 
 def segment_profiles(features: DataFrame, assignment: DataFrame, area_lookup: DataFrame) -> DataFrame:
-    """Per cluster: centroid means of the label features, size, first member, dominant
-    macro region and the share of each region the rules look at."""
+    """Per cluster: size, first member, main region, and in which traits it stands out.
+
+    A trait whose feature is absent never stands out.
+    """
     members = assignment.select("area_code", F.col("cluster").alias("segment"))
-    present = set(features.columns)
-    means = [
-        (F.avg(f) if f in present else F.lit(default)).alias(f) for f, default in LABEL_FEATURES.items()
-    ]
-    cents = features.join(members, "area_code").groupBy("segment").agg(
-        F.count("*").alias("n"), F.min("area_code").alias("first_member"), *means
-    )
-    mix = cluster_region_mix(members, area_lookup)
-    shares = mix.groupBy("segment").agg(
-        F.max(F.when(F.col("dominant"), F.col("region"))).alias("region"),
-        *[
-            F.coalesce(F.max(F.when(F.col("region") == r, F.col("share"))), F.lit(0.0)).alias(f"share_{k}")
-            for k, r in REGION_FOR_SHARE.items()
-        ],
+    traits = {trait: feature for trait, feature in TRAITS.items() if feature in features.columns}
+    overall = features.agg(*[F.avg(feature).alias(f"all_{trait}") for trait, feature in traits.items()], F.count("*").alias("areas"))
+    means = features.join(members, "area_code").groupBy("segment").agg(
+        F.count("*").alias("n"), F.min("area_code").alias("first_member"), *[F.avg(feature).alias(trait) for trait, feature in traits.items()]
     )
-    return cents.join(shares, "segment").withColumnRenamed("segment", "cluster")
+    flags = {}
+    for trait in TRAITS:
+        above = F.col(trait) - F.col(f"all_{trait}") if trait in traits else F.lit(0.0)
+        flags[f"high_{trait}"] = F.coalesce(above >= STANDS_OUT, F.lit(False))
+        flags[f"low_{trait}"] = F.coalesce(above <= -STANDS_OUT, F.lit(False))
+    main = cluster_region_mix(members, area_lookup).where("dominant").select("segment", "region", (F.col("share") >= 2 / 3).alias("home"))
+    # one row of means
+    placed = means.crossJoin(F.broadcast(overall)).withColumns(flags).join(main, "segment")
+    return placed.select(F.col("segment").alias("cluster"), "n", "first_member", "region", "home", *flags)
 
 
 def label_clusters(features: DataFrame, assignment: DataFrame, area_lookup: DataFrame) -> DataFrame:
     """Name every cluster by the rules, make names unique and attach them to the areas."""
     profiles = segment_profiles(features, assignment, area_lookup)
-    names = unique_labels(profiles.select("cluster", label_column().alias("label")))
-    return assignment.select("area_code", "cluster").join(F.broadcast(names), "cluster").select(
+    names = unique_labels(profiles.select("cluster", name_column().alias("label")))
+    return assignment.select("area_code", "cluster").join(names, "cluster").select(
         "area_code", "cluster", "label"
     )

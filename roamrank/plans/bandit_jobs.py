@@ -21,7 +21,6 @@ from roamrank.sources import sinks
 from roamrank.sources.tables import Tables
 
 MODEL_COLUMNS = ["arm", "name", "n", "a_matrix", "b_vector", "theta"]
-TRAINING_BATCHES = 8
 
 
 def _labelled(t: Tables, inputs: R.RankingInputs) -> DataFrame:
@@ -111,51 +110,15 @@ def feedback_event_time_windows(spark: SparkSession, folder: str) -> DataFrame:
     return B.event_time_windows(Tables(spark, folder).feedback)
 
 
-def train_policy(t: Tables, batches: int = TRAINING_BATCHES, alpha: float = spec.LINUCB_ALPHA) -> DataFrame:
-    """Replay sampled labelled profiles in order, in ``batches`` mini-batches.
-
-    Each batch chooses arms with the model fitted so far (the broadcast
-    eight-row model), looks up the chosen and the baseline reward, and adds its
-    events to the per-arm sums.  Batch size 1 would be the strictly sequential
-    update; larger batches see a model that is up to one batch old.  The sums
-    and history are cut from their lineage after each batch.
-    """
-    spark = t.spark
+def train_policy(t: Tables) -> DataFrame:
+    """Replay sampled labelled profiles in order of their ids; the training history."""
     inputs = R.ranking_inputs(t)
-    arms = t.policy_arms
     sampled = EV.sample_profiles(training_draws(t), t.target_pools, inputs.features, t.area_lookup)
-    sampled = materialize(
-        B.ordinal_positions(sampled, "profile_id").withColumn("step", F.col("position")).drop("position")
-    )
-    total = sampled.agg(F.count("*")).first()[0]
+    sampled = materialize(B.ordinal_positions(sampled, "profile_id").withColumnRenamed("position", "step"))
     accepted = P.with_scoring_terms(sampled.drop("target", "segment"))
-    labels = sampled.select("profile_id", "target")
-    rewards = materialize(rewards_for(inputs, labels, accepted, arms))
-    contexts = sampled.select(
-        "profile_id", "step", P.context_vector_column().alias("context")
-    ).withColumn("batch", F.floor(F.col("step") * F.lit(batches) / F.lit(max(total, 1))).cast("int"))
-    contexts = materialize(contexts)
-    baseline = rewards.filter(F.col("arm") == 0).select("profile_id", F.col("reward").alias("baseline"))
-    sums = spark.createDataFrame([], B.arm_sums(contexts.withColumn("reward", F.lit(0.0)).withColumn("arm", F.lit(0))).schema)
-    history = None
-    for b in range(batches):
-        model = materialize(B.fit_model(B.sums_to_arrays(sums, arms)))
-        batch = contexts.filter(F.col("batch") == b)
-        chosen = B.linucb_select(batch, model, alpha)
-        events = (
-            chosen.join(rewards, ["profile_id", "arm"])
-            .join(baseline, "profile_id")
-            .join(batch.select("profile_id", "step", "context", "batch"), "profile_id")
-        )
-        events = materialize(events)
-        sums = materialize(
-            sums.unionByName(B.arm_sums(events))
-            .groupBy("arm")
-            .agg(*[F.sum(c).alias(c) for c in sums.columns if c != "arm"])
-        )
-        part = events.select("step", "batch", "profile_id", "arm", "ucb", "reward", "baseline")
-        history = part if history is None else history.unionByName(part)
-    return materialize(history)
+    rewards = rewards_for(inputs, sampled.select("profile_id", "target"), accepted, t.policy_arms)
+    contexts = sampled.select("step", "profile_id", P.context_vector_column().alias("context"))
+    return B.replay_policy(contexts, rewards, t.policy_arms)
 
 
 def train_bandit_policy(spark: SparkSession, folder: str) -> DataFrame:

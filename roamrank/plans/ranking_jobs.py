@@ -14,7 +14,7 @@ from roamrank.operators import explain as X
 from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
-from roamrank.session import bounded_broadcast, materialize
+from roamrank.session import materialize
 from roamrank.sources.tables import Tables
 
 
@@ -144,7 +144,7 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     keys = R.scored_candidates(inputs, asked).select("profile_id", "area_code", "score")
     ranked = S.competition_rank(keys).withColumnRenamed("score", "ranked_score")
     hits = requests.join(ranked, ["profile_id", "area_code"], "left")
-    catalogue, _ = bounded_broadcast(inputs.catalogue)
+    catalogue = inputs.catalogue
     context = hits.join(S.with_cosine_terms(asked), "profile_id").join(catalogue, "area_code", "left")
     detail = S.score_pairs(context)
     listed = F.col("ranked_score").isNotNull()

@@ -12,7 +12,7 @@ from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
 from roamrank.operators.resolve import lookup_areas
 from roamrank.plans.catalogue import feature_table
-from roamrank.session import bounded_broadcast, materialize
+from roamrank.session import materialize
 from roamrank.sources.tables import Tables
 
 RANKING_COLUMNS = [
@@ -83,7 +83,7 @@ def recommend(inputs: RankingInputs, accepted: DataFrame | None = None, n: int =
     """
     accepted = accepted if accepted is not None else inputs.accepted
     keys = recommend_keys(inputs, accepted, n).select("profile_id", "area_code", "rank")
-    catalogue, _ = bounded_broadcast(inputs.catalogue)
+    catalogue = inputs.catalogue
     detail = keys.join(S.with_cosine_terms(accepted), "profile_id").join(catalogue, "area_code")
     return S.score_pairs(detail)
 
@@ -114,7 +114,7 @@ def best_segments(inputs: RankingInputs, segments: DataFrame, accepted: DataFram
     centroids = inputs.catalogue.select("area_code", *xs).join(segments, "area_code").groupBy("segment").agg(
         *[F.avg(x).alias(x) for x in xs]
     )
-    small, _ = bounded_broadcast(materialize(centroids))
+    small = materialize(centroids)
     terms = S.with_cosine_terms(accepted)
     sims = terms.crossJoin(small).withColumn("sim", S.cosine_column())
     best = sims.groupBy("profile_id").agg(F.min(F.struct((-F.col("sim")).alias("neg_sim"), "segment")).alias("b"))

@@ -1,20 +1,29 @@
-"""Session-level helpers: materialising small shared tables and bounded broadcasts."""
+"""Session-level helpers: shared folders, lineage cuts and settings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import atexit
+import shutil
+import tempfile
+import uuid
 
-# Largest row count a table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 200_000
+from pyspark.sql import DataFrame, SparkSession
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, as configured on the session.
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    folder = spark.sparkContext.getCheckpointDir()
+    On a local master without one, a temporary folder takes its place until
+    the process ends; a cluster must configure one.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        return folder
-    return spark.conf.get("spark.checkpoint.dir", None)
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    own = tempfile.mkdtemp(prefix="roamrank-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    spark.sparkContext.setCheckpointDir(own)
+    return own
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -22,31 +31,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The table is written once as Parquet under the shared checkpoint folder
     and read back, so it survives the loss of executors, is computed exactly
-    once, and carries size statistics for the planner.  Without a configured
-    folder it is persisted and recomputed from its lineage on loss.
+    once, and carries size statistics for the planner.  The caller's results
+    may read these files for as long as they live, so they are left in place.
     """
-    import uuid
-
-    base = checkpoint_dir(df.sparkSession)
-    if not base:
-        return df.persist()
-    path = f"{base.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Return ``(df, True)`` with a broadcast hint when ``df`` has at most ``limit`` rows.
-
-    The row count is taken with one cheap aggregate over a table that should
-    already be materialised; larger tables come back unhinted.
-    """
-    n = df.limit(limit + 1).count()
-    if n <= limit:
-        return F.broadcast(df), True
-    return df, False
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the cluster before per-row heavy work.
 
@@ -61,20 +53,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's checkpoints and tables, under the shared checkpoint folder.
-
-    On a local master without a configured folder a temporary one is used, so
-    single-machine runs work out of the box; a cluster must configure one.
-    """
-    import tempfile
-    import uuid
-
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-        base = tempfile.mkdtemp(prefix="roamrank-")
-    return f"{base.rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for one run's checkpoints and tables, under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/runs/{name}-{uuid.uuid4().hex}"
 
 
 # The JVM does not JIT-compile methods longer than 8,000 bytes of bytecode.
@@ -90,3 +70,12 @@ def tune_session(spark: SparkSession) -> None:
     key = "spark.sql.codegen.hugeMethodLimit"
     if spark.conf.get(key, _SPARK_DEFAULT_HUGE_METHOD_LIMIT) == _SPARK_DEFAULT_HUGE_METHOD_LIMIT:
         spark.conf.set(key, HUGE_METHOD_LIMIT)
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of JVM memory, unless the session already chose a store."""
+    if "HDFSBacked" in spark.conf.get(STATE_STORE):
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

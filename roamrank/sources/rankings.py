@@ -9,12 +9,14 @@ is what makes a regular-expression cut exact here.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.functions.columns import nan_to_null, strip_space
-from roamrank.session import spread
+from roamrank.session import materialize, spread
 
 _TABLE = r"(?is)<table\b[^>]*>.*?</table>"
 _T2_TABLE = r"(?is)^<table\b[^>]*\bid\s*=\s*[\"']?t2(?:[\"'\s>]|$).*"
@@ -24,55 +26,66 @@ _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _TH = r"(?is)<th\b[^>]*>(.*?)</th>"
 _TD = r"(?is)<td\b[^>]*>(.*?)</td>"
 
-# HTML character references decoded in cell text ("&amp;" last).
-_ENTITIES = [
-    ("&nbsp;", "\u00a0"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&apos;", "'"),
-    ("&amp;", "&"),
-]
+# A character reference, or the text up to the next one.
+_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);|[^&]+|&"
 
 PAGE_KEYS = ["page_id", "section", "fetched_at"]
 
 
+def _decoded(piece: Column) -> Column:
+    """The character that a reference stands for; other text and unknown references as they are."""
+    names = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
+    named = F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.substring(piece, 2, F.length(piece) - 2))
+    hexadecimal = F.lower(F.substring(piece, 3, 1)) == "x"
+    digits = F.regexp_extract(piece, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
+    code = F.conv(digits, 10, 16)
+    code = F.when(hexadecimal, digits).otherwise(code)
+    number = F.conv(code, 16, 10).cast("long")
+    real = ((number > 0) & (number < 0xD800)) | ((number > 0xDFFF) & (number <= 0x10FFFF))
+    numbered = F.when(real, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+    return F.coalesce(F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), named), piece)
+
+
 def cell_text(c: Column) -> Column:
-    """Cell markup to text: tags removed, entities decoded, trimmed."""
+    """Cell markup to text: tags removed, character references decoded, trimmed."""
     text = F.regexp_replace(c, r"<[^>]*>", "")
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return strip_space(text)
+    decoded = F.array_join(F.transform(_extract_all(text, _REFERENCE, 0), _decoded), "")
+    return strip_space(F.when(F.contains(text, F.lit("&")), decoded).otherwise(text))
 
 
 def _extract_all(c: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(c, F.lit(pattern), F.lit(group))
 
 
-def ranking_tables(pages: DataFrame) -> DataFrame:
-    """Per page: the ranking table's headers and its body rows as arrays of cell text.
-
-    The ranking table is the first with id ``t2``, else the first with class
-    ``stripe``; ``has_table`` is false when a page has neither.
-    """
-    tables = _extract_all(F.col("html"), _TABLE, 0)
-    table = F.coalesce(
+def _table_markup(html: str = "html") -> Column:
+    """The first table with id ``t2``, else the first with class ``stripe``, else null."""
+    tables = _extract_all(F.col(html), _TABLE, 0)
+    return F.coalesce(
         F.try_element_at(F.filter(tables, lambda t: t.rlike(_T2_TABLE)), F.lit(1)),
         F.try_element_at(F.filter(tables, lambda t: t.rlike(_STRIPE_TABLE)), F.lit(1)),
     )
-    df = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, table.alias("tbl"))
-    has_thead = F.col("tbl").rlike(r"(?is)<thead\b")
+
+
+def _body_rows() -> Column:
+    """Markup of the body rows of ``tbl``: those after the head, or after the first row."""
     all_rows = _extract_all(F.col("tbl"), _ROW, 1)
-    header_markup = F.when(has_thead, F.regexp_extract("tbl", _THEAD, 1)).otherwise(
-        F.try_element_at(all_rows, F.lit(1))
-    )
     after_head = F.regexp_replace("tbl", r"(?is)^.*?</thead>", "")
-    body_rows = F.when(has_thead, _extract_all(after_head, _ROW, 1)).otherwise(
+    return F.when(F.col("tbl").rlike(r"(?is)<thead\b"), _extract_all(after_head, _ROW, 1)).otherwise(
         F.slice(all_rows, 2, F.greatest(F.size(all_rows) - 1, F.lit(0)))
     )
+
+
+def ranking_tables(pages: DataFrame) -> DataFrame:
+    """Per page: the ranking table's headers and its body rows as arrays of cell text.
+
+    ``has_table`` is false when a page has no ranking table.
+    """
+    df = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, _table_markup().alias("tbl"))
+    header_markup = F.when(F.col("tbl").rlike(r"(?is)<thead\b"), F.regexp_extract("tbl", _THEAD, 1)).otherwise(
+        F.try_element_at(_extract_all(F.col("tbl"), _ROW, 1), F.lit(1))
+    )
     headers = F.transform(_extract_all(header_markup, _TH, 1), cell_text)
-    cells = F.transform(body_rows, lambda r: F.transform(_extract_all(r, _TD, 1), cell_text))
+    cells = F.transform(_body_rows(), lambda r: F.transform(_extract_all(r, _TD, 1), cell_text))
     return df.select(
         *PAGE_KEYS,
         F.col("tbl").isNotNull().alias("has_table"),
@@ -81,6 +94,14 @@ def ranking_tables(pages: DataFrame) -> DataFrame:
     )
 
 
+def newest_usable_pages(pages: DataFrame) -> DataFrame:
+    """The newest page of each section whose ranking table has a row of at least two cells."""
+    found = spread(pages.select(*PAGE_KEYS, "html")).withColumn("tbl", _table_markup())
+    usable = found.where(F.exists(_body_rows(), lambda r: F.size(_extract_all(r, _TD, 1)) >= 2))
+    newest = usable.groupBy("section").agg(F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("page"))
+    return newest.select("section", "page.*")
+
+
 def pages_without_table(pages: DataFrame) -> DataFrame:
     """Report of landed pages that hold no ranking table."""
     meta = pages.select(*PAGE_KEYS, "url", "html")
@@ -166,12 +187,6 @@ def lenient_numbers(pages: DataFrame, patterns=None) -> DataFrame:
     return typed.filter(F.col("name").isNotNull() & (F.col("name") != ""))
 
 
-def newest_pages(pages: DataFrame) -> DataFrame:
-    """The newest landed page of each section (largest fetched_at, then page_id)."""
-    newest = pages.groupBy("section").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
-    return newest.select(F.col("newest.page_id").alias("page_id"))
-
-
 def merge_ranking_sections(rows: DataFrame, patterns=None) -> DataFrame:
     """Newest page per section, last row per repeated name, sections combined by name.
 
@@ -192,7 +207,8 @@ def merge_ranking_sections(rows: DataFrame, patterns=None) -> DataFrame:
 def collect_rankings(pages: DataFrame, patterns=None) -> DataFrame:
     """Landed ranking pages → one typed row per area name with nine index values.
 
-    A section's newest page that holds no ranking table yields nothing, so the
-    section falls back to its newest page that does.
+    Only the newest usable page of each section is parsed, and its rows are
+    written once for all that build on them.
     """
-    return merge_ranking_sections(lenient_numbers(pages, patterns), patterns)
+    rows = materialize(lenient_numbers(newest_usable_pages(pages), patterns))
+    return merge_ranking_sections(rows, patterns)

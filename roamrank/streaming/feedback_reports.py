@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import bandit as B
+from roamrank.session import keep_state_on_disk
+from roamrank.sources.tables import SCHEMAS
+from roamrank.streaming.batches import begin_table, publish_batch
 from roamrank.streaming.feedback_state import feedback_stream
 
 
@@ -35,6 +38,7 @@ def _run(writer, checkpoint: str, available_now: bool):
 
 def run_daily_windows(spark: SparkSession, source: str, checkpoint: str, table: str, available_now: bool = True):
     """Daily count and mean reward per arm, published to ``table`` after each batch."""
+    keep_state_on_disk(spark)
     events = feedback_stream(spark, source).dropDuplicates(["step"])
     daily = events.groupBy(F.date_format(B.utc_day(F.col("event_time")), "yyyy-MM-dd").alias("day"), "arm").agg(
         F.count("*").alias("n"),
@@ -44,7 +48,7 @@ def run_daily_windows(spark: SparkSession, source: str, checkpoint: str, table:
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        publish_batch(batch, table, batch_id)
 
     return _run(daily.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
 
@@ -55,19 +59,15 @@ def run_reward_blocks(
     """Blocks of 100 consecutive usable events, recomputed from the event log after each batch."""
     arm_ids = arms.select("arm").cache()
     log = f"{out}/events"
+    begin_table(spark.createDataFrame([], SCHEMAS["feedback"]).select("step", "reward", "baseline"), log)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         usable = batch.dropDuplicates(["step"]).join(F.broadcast(arm_ids), "arm", "left_semi").filter(
             F.col("reward").isNotNull() & (F.size("context") == B.D)
         )
-        try:
-            seen = spark.read.parquet(log).filter(F.col("batch_id") != batch_id).select("step")
-            fresh = usable.join(seen, "step", "left_anti")
-        except Exception:
-            fresh = usable
-        fresh.select("step", "reward", "baseline").write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        blocks = B.reward_blocks(spark.read.parquet(log).drop("batch_id"))
-        blocks.write.mode("overwrite").parquet(f"{out}/blocks")
+        seen = spark.read.parquet(log).filter(F.col("batch_id") != batch_id).select("step")
+        publish_batch(usable.join(seen, "step", "left_anti").select("step", "reward", "baseline"), log, batch_id)
+        publish_batch(B.reward_blocks(spark.read.parquet(log).drop("batch_id")), f"{out}/blocks", batch_id)
 
     stream = feedback_stream(spark, source)
     return _run(stream.writeStream.foreachBatch(absorb), checkpoint, available_now)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import bandit as B
+from roamrank.session import keep_state_on_disk
 from roamrank.sources.tables import SCHEMAS, stream_table
+from roamrank.streaming.batches import begin_table, newest_batch, publish_batch
 
 STATE_COLUMNS = ["arm", "name", "n", "a_matrix", "b_vector"]
 
@@ -45,10 +47,13 @@ def run_arm_state(
     With ``available_now`` the query processes what has landed and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
+    keep_state_on_disk(spark)
     arms = arms.select("arm", "name").cache()
+    no_events = spark.createDataFrame([], SCHEMAS["feedback"])
+    begin_table(B.sums_to_arrays(B.arm_sums(no_events), arms).select(*STATE_COLUMNS), table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        B.sums_to_arrays(batch, arms).select(*STATE_COLUMNS).write.mode("overwrite").parquet(table)
+        publish_batch(B.sums_to_arrays(batch, arms).select(*STATE_COLUMNS), table, batch_id)
 
     writer = (
         arm_sums_stream(feedback_stream(spark, source), arms)
@@ -63,10 +68,6 @@ def run_arm_state(
     return query
 
 
-def arm_state(spark: SparkSession, table: str, arms: DataFrame) -> DataFrame:
-    """The published arm state; before the first batch, every arm at its prior."""
-    try:
-        return spark.read.parquet(table).select(*STATE_COLUMNS)
-    except Exception:
-        no_events = spark.createDataFrame([], SCHEMAS["feedback"])
-        return B.sums_to_arrays(B.arm_sums(no_events), arms).select(*STATE_COLUMNS)
+def arm_state(spark: SparkSession, table: str) -> DataFrame:
+    """The newest published arm state; before the first batch, every arm at its prior."""
+    return newest_batch(spark, table).select(*STATE_COLUMNS)

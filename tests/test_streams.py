@@ -8,8 +8,10 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from roamrank.streaming.batches import newest_batch, publish_batch
 from roamrank.operators import bandit as B
 from roamrank.plans import recommend as R
 from roamrank.sources.tables import Tables
@@ -58,20 +60,20 @@ def test_feedback_streams_survive_restart_and_late_files(spark, small, scratch):
     FR.run_reward_blocks(spark, folder, arms, f"{scratch}/ck-blocks", f"{scratch}/blocks")
 
     want_state = B.sums_to_arrays(B.arm_sums(B.usable_events(t.feedback, arms)), arms)
-    got_state = FS.arm_state(spark, f"{scratch}/state", arms)
+    got_state = FS.arm_state(spark, f"{scratch}/state")
     assert _rows(got_state, ["arm", "n"]) == _rows(want_state, ["arm", "n"])
     for g, w in zip(_rows(got_state, ["arm", "b_vector"]), _rows(want_state, ["arm", "b_vector"])):
         assert g[1] == pytest.approx(w[1])
 
     _assert_same(
-        spark.read.parquet(f"{scratch}/daily"),
+        newest_batch(spark, f"{scratch}/daily"),
         B.event_time_windows(t.feedback),
         ["day", "arm", "n", "n_reward"],
         ["reward", "baseline"],
     )
     want_blocks = B.reward_blocks(B.usable_events(t.feedback, arms))
     _assert_same(
-        spark.read.parquet(f"{scratch}/blocks/blocks"),
+        newest_batch(spark, f"{scratch}/blocks/blocks"),
         want_blocks,
         ["block", "first_step", "last_step"],
         ["reward", "baseline"],
@@ -90,3 +92,13 @@ def test_recommendation_stream_takes_latest_version(spark, small, scratch):
     want = R.recommend(inputs).select(*R.RANKING_COLUMNS)
     _assert_same(got, want, ["profile_id", "rank", "area_code"], ["score", "base_sim"])
     assert got.filter(F.col("rank") > 10).count() == 0
+
+
+def test_readers_keep_the_last_complete_batch(spark, scratch):
+    table = f"{scratch}/table"
+    with pytest.raises(AnalysisException):
+        newest_batch(spark, table)
+    publish_batch(spark.range(3), table, 0)
+    # what a crash in the middle of the next write leaves behind
+    os.makedirs(f"{table}/batch_id=1/_temporary/0")
+    assert newest_batch(spark, table).count() == 3
