@@ -77,12 +77,28 @@ def unit_vectors(vectors: list[list[float | None] | None]) -> tuple[np.ndarray,
     return usable, units
 
 
+def _packed(vector: list[float]) -> bytes:
+    """The components in single precision if that loses nothing, else in double."""
+    exact = np.array(vector)
+    with np.errstate(over="ignore"):
+        short = exact.astype("<f4")
+    return (short if (short == exact).all() else exact).tobytes()
+
+
+def _units(packed: list[bytes], size: int) -> np.ndarray:
+    """Unit vectors in double precision."""
+    rows = np.array([np.frombuffer(p, dtype="<f4" if len(p) == 4 * size else "<f8") for p in packed], dtype=float)
+    rows /= np.abs(rows).max(1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _filtered(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, unit, filters)`` of the usable vectors, as packed numbers."""
+    """``(vec_id, size, packed, filters)`` of the usable vectors."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, units = unit_vectors(batch.column("vector").to_pylist())
+            given = batch.column("vector").to_pylist()
+            places, units = unit_vectors(given)
             for size in {len(u) for u in units}:
                 same = [k for k, u in enumerate(units) if len(u) == size]
                 block = np.array([units[k] for k in same])
@@ -90,13 +106,14 @@ def _filtered(vectors: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("vec_id").take(pa.array([places[k] for k in same])),
-                        pa.array([u.tobytes() for u in block], pa.binary()),
+                        pa.array([size] * len(same), pa.int32()),
+                        pa.array([_packed(given[places[k]]) for k in same], pa.binary()),
                         pa.array(filters, pa.list_(pa.int32())),
                     ],
-                    ["vec_id", "unit", "filters"],
+                    ["vec_id", "size", "packed", "filters"],
                 )
 
-    return vectors.mapInArrow(of, "vec_id long, unit binary, filters array<int>")
+    return vectors.mapInArrow(of, "vec_id long, size int, packed binary, filters array<int>")
 
 
 def _compare(a: dict, b: dict, own: int, same: bool, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,37 +153,34 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     with nothing; neither do vectors of different length.  Rows without a
     ``vec_id`` are left out, and of rows with equal ids and vectors one stays.
     """
-    spark = vectors.sparkSession
     vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).distinct()
     filtered = materialize(_filtered(vectors))
-    taken = filtered.select("vec_id", "unit", "filters", F.posexplode("filters").alias("at", "filter"))
-    taken = taken.withColumn("size", F.octet_length("unit"))
-    # one row for each filter and vector length
+    taken = filtered.select("vec_id", "size", "packed", "filters", F.posexplode("filters").alias("at", "filter"))
+    # one row for each of the CODES x CODE_WORDS x CODE_WORDS filters and each vector length
     parts = taken.groupBy("filter", "size").agg(F.count("*").alias("n")).where("n > 1")
     parts = materialize(parts.select("filter", "size", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")))
     blocks = (
-        taken.join(parts, ["filter", "size"])
+        taken.join(F.broadcast(parts), ["filter", "size"])
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
         .groupBy("filter", "size", "part", "parts")
-        .agg(F.collect_list(F.struct("vec_id", "unit", F.slice("filters", 1, F.col("at")).alias("filters"))).alias("rows"))
+        .agg(F.collect_list(F.struct("vec_id", "packed", F.slice("filters", 1, F.col("at")).alias("filters"))).alias("rows"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def side(rows: pa.ListScalar) -> dict:
-            ids, units, filters = rows.values.flatten()
-            raw = b"".join(u.as_py() for u in units)
+        def side(rows: pa.ListScalar, size: int) -> dict:
+            ids, packed, filters = rows.values.flatten()
             return {
                 "ids": arrow.whole(ids),
-                "units": np.frombuffer(raw).reshape(len(ids), -1),
+                "units": _units(packed.to_pylist(), size),
                 "filters": [arrow.whole(f.values) for f in filters],
             }
 
         for batch in batches:
             found = []
-            for own, part, other, rows, others in zip(*(batch.column(c) for c in ("filter", "part", "other", "rows", "others"))):
-                a = side(rows)
+            for own, size, part, other, rows, others in zip(*(batch.column(c) for c in columns)):
+                a = side(rows, size.as_py())
                 same = part.as_py() == other.as_py()
-                found.append(_compare(a, a if same else side(others), own.as_py(), same, min_cosine))
+                found.append(_compare(a, a if same else side(others, size.as_py()), own.as_py(), same, min_cosine))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], ["vec_id", "links", "linked"]
             )
@@ -175,10 +189,9 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     second = blocks.select("filter", "size", F.col("part").alias("other"), F.col("rows").alias("others"))
     alone = first.where("part = other").withColumn("others", F.array().cast(second.schema["others"].dataType))
     pairs = first.where("part < other").join(second, ["filter", "size", "other"])
-    columns = ["filter", "part", "other", "rows", "others"]
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    columns = ["filter", "size", "part", "other", "rows", "others"]
     schema = "vec_id long, links long, linked long"
-    found = materialize(alone.select(*columns).union(pairs.select(*columns)).repartition(tasks).mapInArrow(compare, schema))
+    found = materialize(alone.select(*columns).union(pairs.select(*columns)).mapInArrow(compare, schema))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = graph.connected_components(found, "vec_id", "linked").withColumnRenamed("node", "vec_id")
     return (
