@@ -1,10 +1,13 @@
 """Scoring texts by the difference of two language models.
 
-One model is fitted to target texts, the other to the whole corpus.  Both are
-interpolated trigram models over the same vocabulary, the bytes of a text with
-case and digits folded, so their tables have a fixed size and hold the counts
-of every text.  A text that the target model predicts better than the
-background model resembles the target.
+One model is fitted to target texts, the other to the whole corpus.  Both count
+words and share one open vocabulary: a word has its own probability, mixed with
+the probability of its spelling under a byte-trigram model, so a word that one
+side never had is still scored.  A text whose words the target model predicts
+better than the background model resembles the target.
+
+Word counts grow with the corpus and stay in Spark: texts are dealt to blocks, a
+block tells its distinct words once, and gets their counts back by a join.
 """
 
 from __future__ import annotations
@@ -17,23 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamrank.llm import arrow
+from roamrank.llm.repeated_spans import run_hashes
+from roamrank.session import materialize
 
 # Weight of the shorter context, in counts.
 BACK_OFF = 5.0
+# Share of a model's size that its spelling model weighs.
+SPELLED = 0.1
 # Bytes counted at once.
 BLOCK_BYTES = 1 << 22
+# Text that is dealt to one block of documents.
+DEALT_BYTES = 1 << 23
 
-
-def _fold() -> np.ndarray:
-    """Token of each byte: a-z for A-Z, 0 for digits, a space for control characters."""
-    byte = np.arange(256)
-    byte[65:91] += 32
-    byte[48:58] = 48
-    byte[:32] = 32
-    return np.unique(byte, return_inverse=True)[1]
-
-
-TOKEN = _fold()
+# Letters in lower case, digits as 0, control characters as spaces.
+FOLD = bytes(32 if b < 32 else 48 if 48 <= b < 58 else b + 32 if 65 <= b < 91 else b for b in range(256))
+TOKEN = np.unique(np.frombuffer(FOLD, dtype=np.uint8), return_inverse=True)[1]
 VOCABULARY = int(TOKEN.max()) + 1
 
 
@@ -83,31 +84,87 @@ def losses(counts: np.ndarray, size: float) -> np.ndarray:
     return -np.log(p3).astype(np.float32).ravel()
 
 
+def _words(texts: Iterator[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
+    """The distinct folded words of some texts, and each text as places in that list."""
+    places: dict[bytes, int] = {}
+    told = [np.array([places.setdefault(w, len(places)) for w in text.translate(FOLD).split()], dtype=np.int64) for text in texts]
+    return list(places), told
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return run_hashes(words, 1)[0].view(np.int64)
+
+
+def _dealt_words(dealt: DataFrame) -> DataFrame:
+    """``(block, word, n)``: how often each block has each word, named by its 64-bit hash."""
+
+    def of(block: pa.Table) -> pa.Table:
+        words, told = _words(arrow.texts(block, "text"))
+        n = np.bincount(np.concatenate(told), minlength=len(words))
+        return pa.table({"block": pa.array(np.full(len(words), block["block"][0].as_py()), pa.int32()), "word": _hashes(words), "n": n})
+
+    return dealt.groupBy("block").applyInArrow(of, "block int, word long, n long")
+
+
+def _deal(docs: DataFrame) -> DataFrame:
+    """``(block, doc_id, text)`` with about DEALT_BYTES of text in each block."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // DEALT_BYTES + 1)).cast("int").alias("block"), "doc_id", "text")
+
+
+def spelling_losses(words: list[bytes], table: np.ndarray) -> np.ndarray:
+    """Loss of each word's letters and the space after it."""
+    if not words:
+        return np.zeros(0)
+    sizes = np.array([len(w) + 1 for w in words])
+    return np.add.reduceat(table[trigrams(b" ".join(words) + b" ")].astype(float), np.cumsum(sizes) - sizes)
+
+
+def word_losses(counts: np.ndarray, total: float, spelling: np.ndarray) -> np.ndarray:
+    """Loss in nats of words with these counts out of ``total``, mixed with their spelling."""
+    with np.errstate(divide="ignore"):
+        return np.log(total * (1 + SPELLED)) - np.logaddexp(np.log(counts), np.log(total * SPELLED) - spelling)
+
+
 def contrast(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, target_loss, background_loss, score)`` of every row of ``(doc_id, text)``.
 
-    Losses are means per token; ``score`` is the target loss less the
-    background loss, so smaller means closer to ``target``.  The background is
-    all of ``docs``, scaled to the size of the target.  Texts without tokens
-    have losses and score 0.
+    Losses are means per word; ``score`` is the target loss less the background
+    loss, so smaller means closer to ``target``.  The background is all of
+    ``docs``, scaled to the size of the target.  Texts without words have
+    losses and score 0.
     """
     wanted, background = count_trigrams(target), count_trigrams(docs)
     size = max(1.0, wanted.sum())
     # two tables of VOCABULARY ** 3 small numbers, whatever the input
     tables = docs.sparkSession.sparkContext.broadcast((losses(wanted, size), losses(background, size)))
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in arrow.texts(batch, "text"):
-                grams = trigrams(text)
-                rows.append((len(grams), *(float(t[grams].mean(dtype=float)) if len(grams) else 0.0 for t in tables.value)))
-            n, own, other = (np.array(x) for x in zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (n.astype(np.int64), own, other, own - other))],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    dealt = _deal(docs)
+    own = materialize(_dealt_words(dealt))
+    aimed = _dealt_words(_deal(target)).select("word", F.lit(0).cast("long").alias("n"), F.col("n").alias("n_target"))
+    counts = own.select("word", "n", F.lit(0).cast("long").alias("n_target")).union(aimed)
+    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+    n_all, n_target = (float(n or 1) for n in counts.agg(F.sum("n"), F.sum("n_target")).first())
+
+    def of(block: pa.Table, known: pa.Table) -> pa.Table:
+        words, told = _words(arrow.texts(block, "text"))
+        order = np.argsort(known["word"].to_numpy())
+        at = order[np.searchsorted(known["word"].to_numpy(), _hashes(words), sorter=order)] if words else order
+        scales = (("n_target", 1.0), ("n", n_target / n_all))
+        by_word = [
+            word_losses(known[name].to_numpy()[at] * scale, n_target, spelling_losses(words, table))
+            for (name, scale), table in zip(scales, tables.value)
+        ]
+        means = [np.array([loss[t].mean() if len(t) else 0.0 for t in told]) for loss in by_word]
+        return pa.table(
+            {
+                "doc_id": block["doc_id"], "n_tokens": np.array([len(t) for t in told], dtype=np.int64),
+                "target_loss": means[0], "background_loss": means[1], "score": means[0] - means[1],
+            }
+        )
+
+    told = own.select("block", "word").join(counts, "word")
+    return dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         of, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
     )

@@ -154,7 +154,7 @@ def test_contrast_prefers_texts_like_the_target(spark, docs, texts):
     got = {r.doc_id: r for r in ngram_contrast.contrast(docs.select("doc_id", "text").union(like), like).collect()}
     assert max(got[i].score for i in range(90, 95)) < min(got[i].score for i in range(30))
     assert got[33].n_tokens == got[34].n_tokens == 0 and got[33].score == 0
-    assert got[36].n_tokens == 3
+    assert all(got[i].n_tokens == len((text or "").encode().split()) for i, text in texts.items())
 
 
 def test_mixture_has_the_target_shares(spark):
