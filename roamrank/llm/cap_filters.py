@@ -92,32 +92,45 @@ def _units(packed: list[bytes], size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _filtered(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, size, packed, filters)`` of the usable vectors."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, size, packed)`` of the usable vectors."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             given = batch.column("vector").to_pylist()
-            places, units = unit_vectors(given)
-            for size in {len(u) for u in units}:
-                same = [k for k, u in enumerate(units) if len(u) == size]
-                block = np.array([units[k] for k in same])
-                filters = filters_of(block)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("vec_id").take(pa.array([places[k] for k in same])),
-                        pa.array([size] * len(same), pa.int32()),
-                        pa.array([_packed(given[places[k]]) for k in same], pa.binary()),
-                        pa.array(filters, pa.list_(pa.int32())),
-                    ],
-                    ["vec_id", "size", "packed", "filters"],
-                )
-
-    return vectors.mapInArrow(of, "vec_id long, size int, packed binary, filters array<int>")
+            places, _ = unit_vectors(given)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("vec_id").take(pa.array(places, pa.int64())),
+                    pa.array([len(given[k]) for k in places], pa.int32()),
+                    pa.array([_packed(given[k]) for k in places], pa.binary()),
+                ],
+                ["vec_id", "size", "packed"],
+            )
+
+    return vectors.mapInArrow(of, "vec_id long, size int, packed binary")
+
+
+def _filtered(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, copies, size, packed, filters)`` for vectors with all but the last."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = arrow.whole(batch.column("size"))
+            for size in np.unique(sizes).tolist():
+                same = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                filters = filters_of(_units(same.column("packed").to_pylist(), size))
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(filters, pa.list_(pa.int32()))], [*same.schema.names, "filters"])
+
+    schema = "vec_id long, copies long, size int, packed binary, filters array<int>"
+    return vectors.select("vec_id", "copies", "size", "packed").mapInArrow(of, schema)
 
 
 def _compare(a: dict, b: dict, own: int, same: bool, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors of two blocks of filter ``own``: ids, links that no smaller filter has found, and a linked id each."""
+    """Vectors of two blocks of filter ``own``: ids, links that no smaller filter has found, and a linked id each.
+
+    A link to a vector counts once for each of its copies.
+    """
     ids = np.concatenate([a["ids"], b["ids"]])
     close = a["units"] @ b["units"].T >= min_cosine
     if same:
@@ -137,9 +150,9 @@ def _compare(a: dict, b: dict, own: int, same: bool, min_cosine: float) -> tuple
             table[np.repeat(np.arange(len(part)), [len(x) for x in part]), np.searchsorted(numbers, np.concatenate(part))] = 1
         close &= has[0] @ has[1].T == 0
     links = np.zeros(len(ids), dtype=np.int64)
-    links[rows] += close.sum(1)
+    links[rows] += close @ b["copies"][cols]
     if not same:
-        links[cols + len(a["ids"])] += close.sum(0)
+        links[cols + len(a["ids"])] += a["copies"][rows] @ close
     told = np.flatnonzero((links > 0) | (label != np.arange(len(ids))))
     return ids[told], links[told], ids[label[told]]
 
@@ -151,11 +164,18 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     ``component_id`` is the smallest ``vec_id`` reachable over links.  Vectors
     that are null, empty or zero, or hold null or non-finite components, link
     with nothing; neither do vectors of different length.  Rows without a
-    ``vec_id`` are left out, and of rows with equal ids and vectors one stays.
+    ``vec_id`` are left out.  An id names one vector: of rows with equal ids one
+    counts, by the smallest digest if their vectors differ.
     """
-    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>")).distinct()
-    filtered = materialize(_filtered(vectors))
-    taken = filtered.select("vec_id", "size", "packed", "filters", F.posexplode("filters").alias("at", "filter"))
+    vectors = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    usable = materialize(_usable(vectors).withColumn("digest", F.sha2("packed", 256)))
+    # equal vectors are compared once, under their smallest id
+    members = usable.groupBy("vec_id").agg(F.min("digest").alias("digest"))
+    copied = materialize(members.groupBy("digest").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    members = materialize(members.join(copied, "digest"))
+    firsts = usable.join(members.where("vec_id = first"), ["vec_id", "digest"]).dropDuplicates(["vec_id"])
+    filtered = materialize(_filtered(firsts))
+    taken = filtered.select("vec_id", "copies", "size", "packed", "filters", F.posexplode("filters").alias("at", "filter"))
     # one row for each of the CODES x CODE_WORDS x CODE_WORDS filters and each vector length
     parts = taken.groupBy("filter", "size").agg(F.count("*").alias("n")).where("n > 1")
     parts = materialize(parts.select("filter", "size", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")))
@@ -163,14 +183,15 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
         taken.join(F.broadcast(parts), ["filter", "size"])
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
         .groupBy("filter", "size", "part", "parts")
-        .agg(F.collect_list(F.struct("vec_id", "packed", F.slice("filters", 1, F.col("at")).alias("filters"))).alias("rows"))
+        .agg(F.collect_list(F.struct("vec_id", "copies", "packed", F.slice("filters", 1, F.col("at")).alias("filters"))).alias("rows"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def side(rows: pa.ListScalar, size: int) -> dict:
-            ids, packed, filters = rows.values.flatten()
+            ids, copies, packed, filters = rows.values.flatten()
             return {
                 "ids": arrow.whole(ids),
+                "copies": arrow.whole(copies),
                 "units": _units(packed.to_pylist(), size),
                 "filters": [arrow.whole(f.values) for f in filters],
             }
@@ -192,9 +213,11 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
     columns = ["filter", "size", "part", "other", "rows", "others"]
     schema = "vec_id long, links long, linked long"
     found = materialize(alone.select(*columns).union(pairs.select(*columns)).mapInArrow(compare, schema))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    groups = graph.connected_components(found, "vec_id", "linked").withColumnRenamed("node", "vec_id")
-    return (
-        vectors.select("vec_id").distinct().join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-        .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    counts = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
+    groups = graph.connected_components(found, "vec_id", "linked").withColumnRenamed("node", "first")
+    linked = members.join(counts, "first", "left").join(groups, "first", "left").select(
+        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
+    )
+    return vectors.select("vec_id").distinct().join(linked, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

@@ -89,7 +89,7 @@ def train(texts: Iterable[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
         return Model(np.zeros(BUCKETS), 9.0 if len(toxic) and toxic[0] else -9.0)
     ids: dict[str, int] = {}
     # an empty word stands for a text without words
-    words = [np.array([ids.setdefault(w, len(ids)) for w in set(_words(t)) or {""}], dtype=np.int32) for t in texts]
+    words = [np.array([ids.setdefault(w, len(ids)) for w in dict.fromkeys(_words(t) or [""])], dtype=np.int32) for t in texts]
     flat, sizes = array("i"), np.zeros(len(ids), dtype=np.int64)
     for i, w in enumerate(ids):
         found = grams(w)

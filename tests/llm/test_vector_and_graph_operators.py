@@ -50,6 +50,14 @@ def test_links_are_counted_once_over_blocks(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(89, 0)}
 
 
+def test_copies_count_as_links(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(5, 30)] + [(40, [1.0, 2.1]), (2, [2.0, 4.0]), (50, [-1.0, 2.0]), (50, [-1.0, 2.0]), (60, [0.0, 0.0])]
+    got = cap_filters.near_duplicates(spark.createDataFrame(rows, "vec_id long, vector array<double>")).collect()
+    linked = {i: (26, 2) for i in [*range(5, 30), 40, 2]}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == linked | {50: (0, 50), 60: (0, 60)}
+    assert len(got) == len(linked) + 2
+
+
 def test_neighbours_equal_brute_force(table, vectors):
     ids = np.array([i for i in vectors if i < 500])
     x = np.array([vectors[i] for i in ids])
