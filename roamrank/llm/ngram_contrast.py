@@ -7,7 +7,7 @@ side never had is still scored.  A text whose words the target model predicts
 better than the background model resembles the target.
 
 Word counts grow with the corpus and stay in Spark: texts are dealt to blocks, a
-block tells its distinct words once, and gets their counts back by a join.
+block tells its distinct words once, and gets their counts in the whole corpus back.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.llm import arrow
 from roamrank.llm.repeated_spans import run_hashes
-from roamrank.session import materialize
 
 # Weight of the shorter context, in counts.
 BACK_OFF = 5.0
@@ -96,14 +95,35 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _dealt_words(dealt: DataFrame) -> DataFrame:
-    """``(block, word, n)``: how often each block has each word, named by its 64-bit hash."""
+    """``(block, word, n, n_target)``: how often each block has each word, named by its 64-bit hash."""
 
     def of(block: pa.Table) -> pa.Table:
         words, told = _words(arrow.texts(block, "text"))
         n = np.bincount(np.concatenate(told), minlength=len(words))
-        return pa.table({"block": pa.array(np.full(len(words), block["block"][0].as_py()), pa.int32()), "word": _hashes(words), "n": n})
+        number = np.full(len(words), block["block"][0].as_py(), dtype=np.int32)
+        return pa.table({"block": number, "word": _hashes(words), "n": n, "n_target": np.zeros_like(n)})
 
-    return dealt.groupBy("block").applyInArrow(of, "block int, word long, n long")
+    return dealt.groupBy("block").applyInArrow(of, "block int, word long, n long, n_target long")
+
+
+def _target_words(target: DataFrame) -> DataFrame:
+    """The same of the target texts, which belong to no block."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, told = _words(arrow.texts(batch, "text"))
+            n = np.bincount(np.concatenate(told), minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words)), pa.array(n)], ["word", "n_target"])
+
+    counts = target.select(F.col("text").cast("string")).mapInArrow(of, "word long, n_target long")
+    counts = counts.groupBy("word").agg(F.sum("n_target").alias("n_target"))
+    return counts.select(F.lit(None).cast("int").alias("block"), "word", F.lit(0).cast("long").alias("n"), "n_target")
+
+
+def _n_words(counts: np.ndarray) -> float:
+    """Words behind a table of trigram counts: each starts after a space."""
+    after_space = counts.reshape(VOCABULARY, VOCABULARY, VOCABULARY)[:, TOKEN[32]]
+    return max(1.0, after_space.sum() - after_space[:, TOKEN[32]].sum())
 
 
 def _deal(docs: DataFrame) -> DataFrame:
@@ -141,11 +161,12 @@ def contrast(docs: DataFrame, target: DataFrame) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast((losses(wanted, size), losses(background, size)))
 
     dealt = _deal(docs)
-    own = materialize(_dealt_words(dealt))
-    aimed = _dealt_words(_deal(target)).select("word", F.lit(0).cast("long").alias("n"), F.col("n").alias("n_target"))
-    counts = own.select("word", "n", F.lit(0).cast("long").alias("n_target")).union(aimed)
-    counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-    n_all, n_target = (float(n or 1) for n in counts.agg(F.sum("n"), F.sum("n_target")).first())
+    n_all, n_target = _n_words(background), _n_words(wanted)
+    # a word has one row for each block that has it
+    same = Window.partitionBy("word")
+    told = _dealt_words(dealt).union(_target_words(target)).select(
+        "block", "word", *[F.sum(n).over(same).alias(n) for n in ("n", "n_target")]
+    ).where("block is not null")
 
     def of(block: pa.Table, known: pa.Table) -> pa.Table:
         words, told = _words(arrow.texts(block, "text"))
@@ -164,7 +185,6 @@ def contrast(docs: DataFrame, target: DataFrame) -> DataFrame:
             }
         )
 
-    told = own.select("block", "word").join(counts, "word")
     return dealt.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
         of, "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
     )
