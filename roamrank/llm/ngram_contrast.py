@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roamrank.llm import arrow
 from roamrank.llm.repeated_spans import run_hashes
+from roamrank.session import materialize
 
 # Weight of the shorter context, in counts.
 BACK_OFF = 5.0
@@ -155,6 +156,7 @@ def contrast(docs: DataFrame, target: DataFrame) -> DataFrame:
     ``docs``, scaled to the size of the target.  Texts without words have
     losses and score 0.
     """
+    target = materialize(target.select("text"))
     wanted, background = count_trigrams(target), count_trigrams(docs)
     size = max(1.0, wanted.sum())
     # two tables of VOCABULARY ** 3 small numbers, whatever the input
