@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamrank.operators import prepare
-from roamrank.operators.resolve import resolve_names, shared_codes, unresolved_names
 from roamrank.session import materialize
-from roamrank.sources import sinks
-from roamrank.sources.indicators import collect_indicators, indicator_payload_quarantine
-from roamrank.sources.rankings import collect_rankings, pages_without_table
+from roamrank.sources.indicators import collect_indicators
+from roamrank.sources.rankings import collect_rankings
 from roamrank.sources.tables import Tables
 from roamrank.sources.visa import typed_visa_dimension
 
@@ -59,8 +57,8 @@ class FeatureBuild:
     table: DataFrame
 
 
-def feature_build(t: Tables) -> FeatureBuild:
-    merged = materialize(merged_sources(t))
+def feature_build(t: Tables, src: SourceTables | None = None) -> FeatureBuild:
+    merged = materialize(merged_sources(t, src))
     filled = prepare.fill_defaults(merged)
     kept = prepare.drop_sparse_rows(filled)
     imputed = prepare.impute_group_median(kept, prepare.assign_region(t.area_lookup))
@@ -76,25 +74,3 @@ def feature_table(t: Tables) -> DataFrame:
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve, merge, fill, drop sparse rows, impute and scale into the area feature table."""
     return feature_table(Tables(spark, folder))
-
-
-def publish_feature_table(spark: SparkSession, folder: str, out: str) -> dict:
-    """Run the build and write the table and its reports under ``out``.
-
-    Writes the table sorted by area code (overwriting the previous version),
-    the count of rows dropped as sparse, quarantined indicator pages, ranking
-    pages without a table, unresolved names and codes reached by several names.
-    """
-    t = Tables(spark, folder)
-    build = feature_build(t)
-    table = materialize(build.table)
-    sinks.sorted_csv_sink(table, f"{out}/features_csv", "area_code")
-    sinks.parquet_sink(table.orderBy("area_code"), f"{out}/features")
-    sinks.parquet_sink(prepare.sparse_row_report(build.filled), f"{out}/reports/sparse_rows")
-    sinks.parquet_sink(indicator_payload_quarantine(t.indicator_pages), f"{out}/reports/indicator_quarantine")
-    sinks.parquet_sink(pages_without_table(t.ranking_pages), f"{out}/reports/pages_without_table")
-    src = collect_sources(t)
-    names = resolve_names(source_names(src, t.visa_records), t.area_lookup, t.name_aliases)
-    sinks.parquet_sink(unresolved_names(names), f"{out}/reports/unresolved_names")
-    sinks.parquet_sink(shared_codes(names), f"{out}/reports/shared_codes")
-    return {"features": f"{out}/features", "rows": table.count()}
