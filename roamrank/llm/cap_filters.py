@@ -26,7 +26,10 @@ MIN_COSINE = 0.9
 # With these, a pair at the least cosine shares a filter in over 99 of 100 cases; closer pairs more often.
 CODES = 4
 CODE_WORDS = 64
+# A vector's lean towards a random direction shrinks with the root of its length, so the threshold does too; short vectors
+# have few directions close to them and keep a fixed one.
 LEAN = 0.35
+LEAN_OF_LONG = 2.8
 # Vectors of one filter that are compared as a block.
 BLOCK_ROWS = 2_048
 
@@ -49,13 +52,14 @@ def _code(dimension: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 def filters_of(units: np.ndarray) -> list[np.ndarray]:
     """Ascending numbers of the filters that take each unit vector; the best one of each code is always among them."""
     per_code = CODE_WORDS * CODE_WORDS
+    lean = min(LEAN, LEAN_OF_LONG / np.sqrt(units.shape[1]))
     taken = []
     for number, (rotation, left, right) in enumerate(_code(units.shape[1])):
         turned = units @ rotation
         cut = left.shape[1]
         a, b = turned[:, :cut] @ left.T, turned[:, cut:] @ right.T
         # a word of the left half can only take part if the best of the right half lifts it over the threshold
-        least = np.minimum(LEAN, a.max(1) + b.max(1))[:, None]
+        least = np.minimum(lean, a.max(1) + b.max(1))[:, None]
         row, i = np.nonzero(a + b.max(1, keepdims=True) >= least)
         at, j = np.nonzero(a[row, i][:, None] + b[row] >= least[row])
         taken.append((row[at], number * per_code + i[at] * CODE_WORDS + j))

@@ -41,6 +41,17 @@ def test_cap_filters_find_close_vectors(table, vectors):
     assert cap_filters.near_duplicates(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [4, 16, 64, 96, 128, 768])
+def test_pairs_at_the_least_cosine_share_a_filter_at_any_length(size):
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(2, 1000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y = 0.9 * x + math.sqrt(1 - 0.9**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(cap_filters.filters_of(x), cap_filters.filters_of(y))]
+    assert np.mean(shared) >= 0.98
+
+
 def test_links_are_counted_once_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(cap_filters, "BLOCK_ROWS", 20)
     rng = np.random.default_rng(6)
