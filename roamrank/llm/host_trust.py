@@ -53,12 +53,16 @@ def rule_of(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """``(source, target, weight)``: links between different hosts of ``(host, html)``.
 
-    A host also links to and from the domain above it, as both are run by the same people.
+    A host also links to and from the domain above it, as both are run by the same people; so does each domain above,
+    whether or not it has pages of its own.  Numeric addresses have no domain above them.
     """
     links = F.expr(r"""regexp_extract_all(html, '(?i)href\\s*=\\s*["\']?(?:https?:)?//([^/?#"\'\\s>]+)', 1)""")
     written = pages.select(F.col("host").alias("source"), F.explode(links).alias("target"))
     written = written.withColumn("target", F.translate("target", _UPPER, _LOWER)).groupBy("source", "target").agg(F.count("*").alias("weight"))
-    hosts = pages.select("host").union(written.select("target")).distinct()
+    labels = F.split("host", r"\.")
+    levels = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    named = pages.select("host").union(written.select("target")).distinct().where(~F.col("host").rlike(r"\.[0-9]+(:[0-9]*)?$"))
+    hosts = named.select(F.explode(levels).alias("host")).distinct()
     above = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"))
     above = above.where("target <> ''")
     family = above.union(above.select("target", "source")).select("source", "target", F.lit(1).cast("long").alias("weight"))

@@ -110,3 +110,11 @@ def test_pages_are_judged_by_rule_then_by_host(spark):
     got = {tuple(r) for r in host_trust.judge(table).collect()}
     assert got == {(p[0], *p[3:]) for p in pages}
     assert host_trust.judge(table.where("false")).count() == 0
+
+
+def test_distrust_passes_domains_without_pages(spark):
+    pages = [(1, "http://bad.net/de/1", ""), (2, "http://www.a.b.bad.net/1", ""), (3, "http://www.a.b.fine.net/1", "")]
+    pages += [(4, "http://10.1.2.3/1", ""), (5, "http://10.9.2.3/1", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in host_trust.judge(table, {"bad.net/de/": "block", "10.1.2.3/": "block"}).collect()}
+    assert got == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow"}
