@@ -75,31 +75,42 @@ def _body_rows() -> Column:
     )
 
 
+def _headers() -> Column:
+    """Text of the header cells of ``tbl``: those of its head, or of its first row."""
+    markup = F.when(F.col("tbl").rlike(r"(?is)<thead\b"), F.regexp_extract("tbl", _THEAD, 1)).otherwise(
+        F.try_element_at(_extract_all(F.col("tbl"), _ROW, 1), F.lit(1))
+    )
+    return F.transform(_extract_all(markup, _TH, 1), cell_text)
+
+
 def ranking_tables(pages: DataFrame) -> DataFrame:
     """Per page: the ranking table's headers and its body rows as arrays of cell text.
 
     ``has_table`` is false when a page has no ranking table.
     """
     df = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, _table_markup().alias("tbl"))
-    header_markup = F.when(F.col("tbl").rlike(r"(?is)<thead\b"), F.regexp_extract("tbl", _THEAD, 1)).otherwise(
-        F.try_element_at(_extract_all(F.col("tbl"), _ROW, 1), F.lit(1))
-    )
-    headers = F.transform(_extract_all(header_markup, _TH, 1), cell_text)
     cells = F.transform(_body_rows(), lambda r: F.transform(_extract_all(r, _TD, 1), cell_text))
     return df.select(
         *PAGE_KEYS,
         F.col("tbl").isNotNull().alias("has_table"),
-        F.when(F.col("tbl").isNotNull(), headers).alias("headers"),
+        F.when(F.col("tbl").isNotNull(), _headers()).alias("headers"),
         F.when(F.col("tbl").isNotNull(), F.filter(cells, lambda r: F.size(r) >= 2)).alias("rows"),
     )
 
 
 def newest_usable_pages(pages: DataFrame) -> DataFrame:
-    """The newest page of each section whose ranking table has a row of at least two cells."""
-    found = spread(pages.select(*PAGE_KEYS, "html")).withColumn("tbl", _table_markup())
-    usable = found.where(F.exists(_body_rows(), lambda r: F.size(_extract_all(r, _TD, 1)) >= 2))
-    newest = usable.groupBy("section").agg(F.max_by(F.struct("page_id", "fetched_at", "html"), F.struct("fetched_at", "page_id")).alias("page"))
-    return newest.select("section", "page.*")
+    """The newest page of each section whose ranking table has a row of at least two cells with a name."""
+    found = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, _table_markup().alias("tbl"))
+    tables = mapped_columns(found.select(*PAGE_KEYS, _headers().alias("headers"), _body_rows().alias("rows")))
+
+    def named(row: Column) -> Column:
+        cells = _extract_all(row, _TD, 1)
+        name = cell_text(F.try_element_at(cells, F.col("name_col") + 1))
+        return (F.size(cells) >= 2) & F.coalesce(name != "", F.lit(False))
+
+    usable = tables.select(*PAGE_KEYS, F.exists("rows", named).alias("usable"))
+    newest = usable.groupBy("section").agg(F.max(F.when(F.col("usable"), F.struct("fetched_at", "page_id"))).alias("newest"))
+    return pages.select(*PAGE_KEYS, "html").join(newest.select("section", "newest.page_id"), ["section", "page_id"], "left_semi")
 
 
 def pages_without_table(pages: DataFrame) -> DataFrame:

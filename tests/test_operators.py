@@ -15,6 +15,7 @@ from roamrank.operators import bandit as B
 from roamrank.operators import evaluation as EV
 from roamrank.operators import profiles as P
 from roamrank.operators import segments as SG
+from roamrank.sources import rankings
 from roamrank.sources.tables import SCHEMAS
 
 
@@ -224,3 +225,20 @@ def test_embedding_keeps_planted_groups_apart(spark):
         d[i] = np.inf
         kept += truth[codes[int(np.argmin(d))]] == truth[c]
     assert kept / len(codes) >= 0.9
+
+
+def test_ranking_page_without_names_leaves_the_older_one_in_use(spark):
+    page = '<table id="t2"><thead><tr><th>Rank</th><th>Country</th><th>Safety Index</th></tr></thead>{}</table>'
+    row = "<tr><td>1</td><td>{}</td><td>{}</td></tr>"
+    pages = [
+        (1, "crime", datetime(2024, 1, 1), page.format(row.format("Norway", 60))),
+        (2, "crime", datetime(2024, 1, 2), page.format(row.format("&nbsp;", "") + row.format("Norway", 70))),
+        (3, "crime", datetime(2024, 1, 3), page.format(row.format(" &nbsp;", 80))),
+        (4, "crime", datetime(2024, 1, 4), page.format("<tr><td>none</td></tr>")),
+        (5, "crime", datetime(2024, 1, 5), "<p>down</p>"),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, section string, fetched_at timestamp, html string")
+    patterns = [("safety", "safety index")]
+    merged = rankings.merge_ranking_sections(rankings.lenient_numbers(table, patterns), patterns)
+    collected = rankings.collect_rankings(table, patterns)
+    assert [tuple(r) for r in merged.collect()] == [tuple(r) for r in collected.collect()] == [("Norway", 70.0)]
