@@ -137,12 +137,17 @@ def train(texts: Iterable[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
     return Model(embedding @ layer, float(bias))
 
 
+def _first_texts(examples: DataFrame, label: int) -> DataFrame:
+    """The first MAX_EXAMPLES different texts of a class, by hash."""
+    own = examples.where(F.col("toxic") == label).select("text", F.xxhash64("text").alias("hash"))
+    # only hashes are shuffled for the whole class; copies of a text share one
+    first = own.select("hash").distinct().orderBy("hash").limit(MAX_EXAMPLES)
+    return own.join(F.broadcast(first), "hash", "left_semi").distinct().orderBy("hash", "text").limit(MAX_EXAMPLES)
+
+
 def train_on(examples: DataFrame) -> Model:
-    """Train on at most MAX_EXAMPLES texts of each class of ``(text, toxic)``; rows without a label are ignored."""
-    chosen = [
-        examples.where(F.col("toxic") == label).select("text", "toxic").orderBy(F.xxhash64("text"), "text").limit(MAX_EXAMPLES).toPandas()
-        for label in (0, 1)
-    ]
+    """Train on at most MAX_EXAMPLES different texts of each class of ``(text, toxic)``; rows without a label are ignored."""
+    chosen = [_first_texts(examples, label).toPandas() for label in (0, 1)]
     texts = ((t or "").encode() for part in chosen for t in part["text"])
     return train(texts, np.concatenate([np.full(len(part), label) for label, part in enumerate(chosen)]))
 

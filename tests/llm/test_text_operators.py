@@ -149,6 +149,14 @@ def test_toxicity_finds_misspelt_insults(spark):
     assert (nothing.weights == 0).all()
 
 
+def test_toxicity_learns_from_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EXAMPLES", 5)
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: (list(texts), toxic.tolist()))
+    rows = [(f"text {i}", i % 2) for i in range(20) for _ in range(9)]
+    texts, labels = toxicity.train_on(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(set(texts)) == 10 and labels == [0] * 5 + [1] * 5
+
+
 def test_contrast_prefers_texts_like_the_target(spark, docs, texts):
     like = spark.createDataFrame([(i, "zyx wvu " * 30) for i in range(90, 95)], "doc_id long, text string")
     got = {r.doc_id: r for r in ngram_contrast.contrast(docs.select("doc_id", "text").union(like), like).collect()}
