@@ -11,8 +11,11 @@ per context.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -272,23 +275,24 @@ def event_time_windows(feedback: DataFrame) -> DataFrame:
     )
 
 
+def range_bounds(events: DataFrame, order_col: str, target_rows: int) -> list[float]:
+    """Values that cut the rows into ranges of about ``target_rows`` rows, however far apart the values are."""
+    parts = -(-events.where(F.col(order_col).isNotNull()).count() // target_rows)
+    if parts < 2:
+        return []
+    return sorted(set(events.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.25 / parts)))
+
+
 def ordinal_positions(events: DataFrame, order_col: str = "step", target_rows: int = 1_000_000) -> DataFrame:
     """Add ``position``: the 0-based place of each row in ``order_col`` order, computed without
     a global sort or a single-partition window.
 
     Rows are cut into ranges of ``order_col`` (about ``target_rows`` rows each,
-    from the column's min, max and count); the small table of range counts gives
-    each range its offset, and a window partitioned by range numbers the rows
-    inside it.
+    by approximate quantiles); the small table of range counts gives each range
+    its offset, and a window partitioned by range numbers the rows inside it.
     """
-    bounds = events.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count("*").alias("cnt"))
-    width = F.greatest(
-        F.lit(1),
-        F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) * F.lit(float(target_rows)) / F.greatest(F.col("cnt"), F.lit(1))),
-    ).cast("bigint")
-    ranged = events.crossJoin(F.broadcast(bounds.select("lo", width.alias("width")))).withColumn(
-        "range_id", F.floor((F.col(order_col) - F.col("lo")) / F.col("width")).cast("bigint")
-    )
+    splits = [-math.inf, *(range_bounds(events, order_col, target_rows) or [0.0]), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol=order_col, outputCol="range_id", handleInvalid="skip").transform(events)
     counts = ranged.groupBy("range_id").agg(F.count("*").alias("range_rows"))
     offsets = counts.withColumn(
         "offset",
@@ -300,7 +304,7 @@ def ordinal_positions(events: DataFrame, order_col: str = "step", target_rows: i
     numbered = ranged.join(F.broadcast(offsets), "range_id").withColumn(
         "position", (F.col("offset") + F.row_number().over(inner) - F.lit(1)).cast("bigint")
     )
-    return numbered.drop("range_id", "offset", "lo", "width")
+    return numbered.drop("range_id", "offset")
 
 
 def reward_blocks(events: DataFrame, block_size: int = 100) -> DataFrame:

@@ -131,6 +131,14 @@ def test_ordinal_positions_across_ranges(spark):
     assert got == {s: i for i, s in enumerate(sorted(steps))}
 
 
+def test_ranges_stay_even_with_a_far_off_value(spark):
+    steps = [*range(1000), 10**12]
+    df = spark.createDataFrame([(s,) for s in steps], "step long")
+    bounds = B.range_bounds(df, "step", 100)
+    assert np.bincount(np.searchsorted(bounds, steps, side="right")).max() <= 200
+    assert {r.step: r.position for r in B.ordinal_positions(df, "step", 100).collect()} == {s: i for i, s in enumerate(steps)}
+
+
 def test_reward_blocks_keep_only_full_blocks(spark):
     t = datetime(2026, 1, 5)
     rows = [(s, t, 1, 0, [0.0] * 9, float(s % 3), 0.5) for s in range(250)]
