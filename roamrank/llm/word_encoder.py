@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -12,20 +13,24 @@ from roamrank.llm.arrow import ragged
 
 # Distinct words remembered before the memory is emptied (about 200 bytes each).
 MAX_WORDS = 600_000
-# How the vocabulary marks a token that ends a word.
-WORD_END = "</w>"
-# Words encoded in one line.
-LINE_WORDS = 200
 # Punctuation at a word's end is encoded by itself, so "word" and "word," share an entry.
-_PUNCTUATED = re.compile(rb"(?<=[a-z0-9])([.,!?;:|]+)(?=\s|$)")
+_PUNCTUATED = re.compile(rb"[.,!?;:|](?<=[a-z0-9].)[.,!?;:|]*(?=\s|$)")
+# Lower-case letters up to U+00FF; no normalisation changes them.
+_LETTER = rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])"
+# Words of these letters and of ASCII, and the pieces that the tokenizer encodes by themselves.
+_PLAIN = re.compile(rb"(?:[!-~]++|\xc3[\x9f-\xb6\xb8-\xbf])++")
+_PIECES = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|%s++|[0-9]|[!-/:-@\[-`{-~]+" % _LETTER)
+# Byte-level vocabularies write the bytes that have no printable character of their own as these.
+_BYTE_NAMES = {byte: 256 + 33 + i for i, byte in enumerate([*range(0x7F, 0xA1), 0xAD])}
 
 
 class WordEncoder(dict):
     """Encodes texts word by word and remembers each distinct word's ids.
 
-    The tokenizer must ignore white space and the case of A-Z, and keep a-z as they are.  Ids then equal
-    those of ``Tokenizer.encode(text, add_special_tokens=False)``, at the cost
-    of one lookup for a word seen before.
+    The tokenizer must be a byte-level BPE that ignores white space and case
+    and parts texts as ``_PIECES`` does.  Ids then equal those of
+    ``Tokenizer.encode(text, add_special_tokens=False)``, at the cost of one
+    lookup for a word seen before.
     """
 
     def __init__(self, path: str) -> None:
@@ -34,8 +39,8 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)", re.IGNORECASE)
         self._forget()
 
     def _forget(self) -> None:
@@ -50,34 +55,26 @@ class WordEncoder(dict):
         self.fresh.append(word)
         return at
 
-    def _parts(self, words: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _letters(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that hold letters alone; the last id of such a word, and no other, ends a word."""
-        lines = [" ".join(words[i : i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
-        ids = np.array([x for line in self._parts(lines) for x in line], dtype=self.dtype)
-        ends = np.flatnonzero(self.ends_word[ids])
-        # letters whose lower case is not a letter part a word
-        return np.split(ids, ends[:-1] + 1) if len(ends) == len(words) else self._parts(words)
-
     def _learn(self) -> None:
         """Encode the words met since the last call."""
-        made: dict[int, list[int] | np.ndarray] = {}
-        letters, others = [], []
-        for i, word in enumerate(self.fresh):
-            if word.isalpha():  # a-z alone: nothing to normalise
-                made[i] = [t.id for t in self.tokenizer.model.tokenize(word.decode())]
+        tokenize = self.tokenizer.model.tokenize
+        plain = _PLAIN.fullmatch
+        others = iter(self.tokenizer.encode_batch_fast([w.decode() for w in self.fresh if not plain(w)], add_special_tokens=False))
+        found, lengths = array("L"), []
+        for word in self.fresh:
+            before = len(found)
+            if word.isalpha():
+                found.extend([t.id for t in tokenize(word.decode())])
+            elif plain(word):
+                for piece in _PIECES.findall(word):
+                    found.extend([t.id for t in tokenize(piece.decode("latin-1").translate(_BYTE_NAMES))])
             else:
-                (letters if word.decode().isalpha() else others).append(i)
-        for chosen, encode in ((letters, self._letters), (others, self._parts)):
-            if chosen:
-                made.update(zip(chosen, encode([self.fresh[i].decode() for i in chosen])))
-        parts = [made[i] for i in range(len(self.fresh))]
-        lengths = np.array([len(x) for x in parts])
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((x for part in parts for x in part), self.dtype, lengths.sum())])
+                found.extend(next(others).ids)
+            lengths.append(len(found) - before)
+        sizes = np.array(lengths, dtype=np.int64)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.lengths = np.concatenate([self.lengths, sizes])
+        self.ids = np.concatenate([self.ids, np.array(found, dtype=self.dtype)])
         self.fresh = []
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -86,11 +83,15 @@ class WordEncoder(dict):
             self._forget()
         codes = []
         for text in texts:
-            words = _PUNCTUATED.sub(rb" \1", text.lower()).split()
+            if b"<" in text and self.special.search(text):
+                # special tokens are found before the case is dropped, which words by themselves can't tell
+                codes.append(np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=self.dtype))
+                continue
+            words = _PUNCTUATED.sub(rb" \g<0>", text.lower()).split()
             codes.append(np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words)))
         if self.fresh:
             self._learn()
-        return [self.ids[ragged(self.starts[c], self.lengths[c])] for c in codes]
+        return [c if c.dtype == self.dtype else self.ids[ragged(self.starts[c], self.lengths[c])] for c in codes]
 
 
 @lru_cache(maxsize=1)
