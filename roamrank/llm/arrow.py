@@ -10,7 +10,12 @@ import pyarrow as pa
 
 def texts(batch: pa.RecordBatch, name: str) -> Iterator[bytes]:
     """UTF-8 bytes of a text column; a null text counts as empty."""
-    for value in batch.column(name).cast(pa.large_binary()):
+    return values(batch.column(name))
+
+
+def values(column: pa.Array) -> Iterator[bytes]:
+    """Bytes of a text or binary array; a null counts as empty."""
+    for value in column.cast(pa.large_binary()):
         yield value.as_py() or b""
 
 

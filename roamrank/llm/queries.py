@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roamrank.llm import (
     cap_filters,
     edit_counts,
+    fill_in_middle,
     host_trust,
     mixing,
     neighbours,
@@ -17,8 +18,10 @@ from roamrank.llm import (
     packing,
     repeated_spans,
     simhash,
+    token_files,
     toxicity,
 )
+from roamrank.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +95,27 @@ def counts_after_redaction(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = edit_counts.replacements(_table(spark, folder, "documents"), PRIVATE, "[private]")
     return edit_counts.count_edited(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def texts_with_missing_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document rearranged for learning to fill in its middle, and of the text rebuilt from that."""
+    rows = fill_in_middle.rearrange(_table(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in a token file of all documents, and their checksum, read back from it.
+
+    The tokenizer file is taken from the folder that TOKENIZER_DIR names.
+    """
+    path = run_folder(spark, "token-file")
+    token_files.write(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
