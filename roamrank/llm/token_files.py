@@ -238,8 +238,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     found = blocks.mapInArrow(documents, "part int, doc_id long, start long, n_tokens long, ids binary")
-    # one row for each part that was written
+    # one row for each task that wrote, so it may go to all readers; the token ids are not shuffled
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    return found.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
