@@ -110,3 +110,14 @@ def dot(left: list, right: list) -> Column:
         term = _col(a) * _col(b)
         expr = term if expr is None else expr + term
     return expr
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_month(ts: Column) -> Column:
+    """The UTC calendar month of a timestamp as ``yyyy-MM``."""
+    return F.date_format(utc_day(ts), "yyyy-MM")

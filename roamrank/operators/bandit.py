@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from roamrank import spec
-from roamrank.functions.columns import round_half_even
+from roamrank.functions.columns import round_half_even, utc_day
 from roamrank.session import materialize
 
 D = spec.CONTEXT_DIM
@@ -51,8 +51,15 @@ def known_arm_events(feedback: DataFrame, arms: DataFrame) -> DataFrame:
 
 
 def usable_events(feedback: DataFrame, arms: DataFrame) -> DataFrame:
-    """Unique events with a known arm, a reward and a 9-element context."""
-    return known_arm_events(feedback, arms).filter(F.col("reward").isNotNull() & (F.size("context") == D))
+    """Unique events with a known arm, a reward and a 9-element context.
+
+    The context is taken apart while repeats are removed, as Spark can hash
+    rows of plain numbers, but must sort rows with arrays.
+    """
+    usable = feedback.join(F.broadcast(arms.select("arm")), "arm", "left_semi").filter(F.col("reward").isNotNull() & (F.size("context") == D))
+    others = [c for c in feedback.columns if c != "context"]
+    flat = unique_events(usable.select(*others, *[F.col("context")[i].alias(f"x_{i}") for i in range(D)]))
+    return flat.select(*others, F.array(*[f"x_{i}" for i in range(D)]).alias("context"))
 
 
 def sum_columns(x: Column | str = "context", r: Column | str = "reward") -> list[Column]:
@@ -75,7 +82,11 @@ def sums_to_arrays(sums: DataFrame, arms: DataFrame) -> DataFrame:
 
     Arms without events keep the identity, zeros and 0.
     """
-    joined = arms.select("arm", "name").join(sums, "arm", "left")
+    return with_arrays(arms.select("arm", "name").join(sums, "arm", "left"), "arm", "name")
+
+
+def with_arrays(sums: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` of every row with its LinUCB sums as ``n``, ``a_matrix`` and ``b_vector``; null sums count as 0."""
 
     def s(i, j):
         a, b = (i, j) if i <= j else (j, i)
@@ -83,9 +94,8 @@ def sums_to_arrays(sums: DataFrame, arms: DataFrame) -> DataFrame:
 
     a_matrix = F.array(*[s(i, j) + F.lit(1.0 if i == j else 0.0) for i in range(D) for j in range(D)])
     b_vector = F.array(*[F.coalesce(F.col(f"b_{i}"), F.lit(0.0)) for i in range(D)])
-    return joined.select(
-        F.col("arm").cast("int").alias("arm"),
-        "name",
+    return sums.withColumn("arm", F.col("arm").cast("int")).select(
+        *keys,
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         a_matrix.alias("a_matrix"),
         b_vector.alias("b_vector"),
@@ -195,26 +205,56 @@ def replay_policy(
     return history.select(*columns)
 
 
+def daily_models(events: DataFrame, arms: DataFrame) -> DataFrame:
+    """Per day with events, the model fitted to all earlier days: ``(day, models)``, an array of ``(arm, theta)``.
+
+    Each day is summed once; a running sum over the days before gives its
+    models, one small inverse for each day and arm.
+    """
+    days = materialize(events.groupBy("day", "arm").agg(*sum_columns()))
+    earlier = Window.partitionBy("arm").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    every = days.select("day").distinct().crossJoin(F.broadcast(arms.select("arm", "name"))).join(days, ["day", "arm"], "left")
+    sums = [c for c in days.columns if c not in ("day", "arm")]
+    running = with_arrays(every.select("day", "arm", "name", *[F.sum(c).over(earlier).alias(c) for c in sums]), "day", "arm", "name")
+    schema = StructType([StructField("day", StringType()), *MODEL_SCHEMA.fields])
+    fitted = running.groupBy("arm").applyInPandas(_solve, schema)
+    return fitted.groupBy("day").agg(F.collect_list(F.struct("arm", "theta")).alias("models"))
+
+
+def replay_policy_daily(feedback: DataFrame, arms: DataFrame) -> DataFrame:
+    """What the policy, trained every night on all days before, would have earned each day.
+
+    An event counts for the policy if its logged arm is the one that the policy
+    would have chosen: the arm with the highest predicted reward, by ties the
+    lowest.  Days are UTC days of ``event_time``.
+    """
+    events = usable_events(feedback, arms).withColumn("day", F.date_format(utc_day(F.col("event_time")), "yyyy-MM-dd"))
+    events = materialize(events.select("day", "arm", "context", "reward", "baseline"))
+    told = events.join(daily_models(events, arms), "day")
+
+    def predicted(model: Column) -> Column:
+        return F.struct((_dot([F.col("context")[i] for i in range(D)], model["theta"]) + F.lit(0.0)).alias("reward"), (-model["arm"]).alias("less"))
+
+    matched = F.col("arm") == -F.array_max(F.transform("models", predicted))["less"]
+    return told.withColumn("matched", matched).groupBy("day").agg(
+        F.count("*").alias("n"),
+        F.count_if("matched").alias("n_matched"),
+        F.avg(F.when(F.col("matched"), F.col("reward"))).alias("policy_reward"),
+        F.avg("reward").alias("logged_reward"),
+        F.avg("baseline").alias("baseline"),
+    )
+
+
 def linucb_greedy(contexts: DataFrame, model: DataFrame) -> DataFrame:
     return choose_arm(arm_scores(contexts, model, 0.0), "predicted")
 
 
-def arm_rewards(labels: DataFrame, arm_top: DataFrame, arms: DataFrame) -> DataFrame:
-    """Per (labelled profile, arm): the target's rank in that arm's top list and its NDCG reward.
-
-    ``arm_top`` holds (profile_id, arm, rank, area_code) lists; a target that is
-    not listed has a null rank and reward 0.
-    """
+def arm_rewards(labels: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per (labelled profile, arm): the target's rank in that arm's list and its NDCG reward, 0 if it isn't listed."""
     from roamrank.operators.evaluation import ndcg_value
 
-    pairs = labels.select("profile_id", "target").crossJoin(F.broadcast(arms.select("arm")))
-    listed = arm_top.select("profile_id", "arm", F.col("area_code").alias("target"), "rank")
-    joined = pairs.join(listed, ["profile_id", "arm", "target"], "left")
-    return joined.select(
-        "profile_id",
-        F.col("arm").cast("int").alias("arm"),
-        F.col("rank").cast("int").alias("rank"),
-        ndcg_value(F.col("rank")).alias("reward"),
+    return labels.select("profile_id", "target").join(ranks, ["profile_id", "target"]).select(
+        "profile_id", F.col("arm").cast("int").alias("arm"), "rank", ndcg_value(F.col("rank")).alias("reward")
     )
 
 
@@ -254,12 +294,6 @@ def arm_usage(feedback: DataFrame, arms: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(ts: Column) -> Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
-
-
 def event_time_windows(feedback: DataFrame) -> DataFrame:
     """Daily (UTC, by event time) count and mean reward per arm of unique events."""
     day = F.date_format(utc_day(F.col("event_time")), "yyyy-MM-dd")

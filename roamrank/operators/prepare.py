@@ -5,10 +5,16 @@ raw defaults, drop sparse rows, impute by region median, min-max scale.  The
 catalogue is small (one row per area), so its statistics are single-row
 aggregates joined back as broadcasts; the growing inputs (landed pages) are
 reduced to one row per area before they reach this module.
+
+Steps that take ``by`` can work on several tables at once: ``by`` names the
+columns that tell them apart, such as the month of a snapshot, and statistics
+are then taken within each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +25,23 @@ from roamrank.operators.resolve import lookup_areas, resolve_keys
 NAME_COLUMNS = ["name_wb", "name_rank", "name_visa"]
 
 
-def _keyed_by_name(rows: DataFrame, name_col: str, features: list[str], area_lookup, aliases) -> DataFrame:
+def _with_statistics(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows beside the statistics of their table: one row in all, or one for each value of ``by``."""
+    return rows.join(F.broadcast(stats), list(by)) if by else rows.crossJoin(F.broadcast(stats))
+
+
+def _keyed_by_name(rows: DataFrame, name_col: str, features: list[str], area_lookup, aliases, by: Sequence[str] = ()) -> DataFrame:
     """Give each named row an area code; several names for one code keep the smallest trimmed name."""
     named = rows.withColumn("trimmed", strip_space(name_col)).withColumn("key", normalize_name(name_col)).filter(
         F.col("key").isNotNull() & (F.col("key") != "")
     )
     codes = resolve_keys(named.select("key").distinct(), area_lookup, aliases).filter(F.col("area_code").isNotNull())
     keyed = named.join(codes, "key")
-    best = keyed.groupBy("area_code").agg(F.min(F.struct("trimmed", *features)).alias("r"))
-    return best.select("area_code", F.col("r.trimmed").alias("name"), *[F.col(f"r.{f}").alias(f) for f in features])
+    best = keyed.groupBy(*by, "area_code").agg(F.min(F.struct("trimmed", *features)).alias("r"))
+    return best.select(*by, "area_code", F.col("r.trimmed").alias("name"), *[F.col(f"r.{f}").alias(f) for f in features])
 
 
-def merge_sources(indicators: DataFrame, rankings: DataFrame, visa: DataFrame, area_lookup, aliases) -> DataFrame:
+def merge_sources(indicators: DataFrame, rankings: DataFrame, visa: DataFrame, area_lookup, aliases, by: Sequence[str] = ()) -> DataFrame:
     """Full outer combination of the three sources on area code.
 
     ``indicators`` are keyed by code already; ``rankings`` (by ``name``) and the
@@ -38,12 +49,12 @@ def merge_sources(indicators: DataFrame, rankings: DataFrame, visa: DataFrame, a
     is written as a union and one aggregate by code: each column is filled by
     at most one source, and the plan needs a single shuffle.
     """
-    rank = _keyed_by_name(rankings, "name", spec.RANKING_FEATURES, area_lookup, aliases)
-    visa_rows = visa.filter("valid").select(F.col("country").alias("name"), *spec.VISA_FEATURES)
-    vis = _keyed_by_name(visa_rows, "name", spec.VISA_FEATURES, area_lookup, aliases)
+    rank = _keyed_by_name(rankings, "name", spec.RANKING_FEATURES, area_lookup, aliases, by)
+    visa_rows = visa.filter("valid").select(*by, F.col("country").alias("name"), *spec.VISA_FEATURES)
+    vis = _keyed_by_name(visa_rows, "name", spec.VISA_FEATURES, area_lookup, aliases, by)
 
     def shaped(df: DataFrame, name_col: str, features: list[str]) -> DataFrame:
-        cols = [F.col("area_code")]
+        cols = [*map(F.col, by), F.col("area_code")]
         cols += [F.col("name").alias(n) if n == name_col else F.lit(None).cast("string").alias(n) for n in NAME_COLUMNS]
         cols += [F.col(f).cast("double").alias(f) if f in features else F.lit(None).cast("double").alias(f) for f in spec.FEATURES]
         return df.select(*cols)
@@ -53,7 +64,7 @@ def merge_sources(indicators: DataFrame, rankings: DataFrame, visa: DataFrame, a
         .unionByName(shaped(rank, "name_rank", spec.RANKING_FEATURES))
         .unionByName(shaped(vis, "name_visa", spec.VISA_FEATURES))
     )
-    return union.groupBy("area_code").agg(*[F.max(c).alias(c) for c in NAME_COLUMNS + spec.FEATURES])
+    return union.groupBy(*by, "area_code").agg(*[F.max(c).alias(c) for c in NAME_COLUMNS + spec.FEATURES])
 
 
 def coalesce_names(merged: DataFrame) -> DataFrame:
@@ -61,11 +72,11 @@ def coalesce_names(merged: DataFrame) -> DataFrame:
     return merged.select("area_code", F.coalesce(*NAME_COLUMNS).alias("name"))
 
 
-def fill_defaults(merged: DataFrame, defaults=None) -> DataFrame:
+def fill_defaults(merged: DataFrame, defaults=None, by: Sequence[str] = ()) -> DataFrame:
     """Fill the passport-specific raw features before the sparsity test."""
     defaults = defaults or spec.RAW_DEFAULTS
     cols = [F.coalesce(F.col(f), F.lit(defaults[f])).alias(f) if f in defaults else F.col(f) for f in spec.FEATURES]
-    return merged.select("area_code", *cols, F.coalesce(*NAME_COLUMNS).alias("name"))
+    return merged.select(*by, "area_code", *cols, F.coalesce(*NAME_COLUMNS).alias("name"))
 
 
 def null_count(features=None):
@@ -101,7 +112,7 @@ def assign_region(area_lookup: DataFrame, defaults=None) -> DataFrame:
     return lookup_areas(area_lookup).select("area_code", region.alias("region"))
 
 
-def impute_group_median(kept: DataFrame, regions: DataFrame) -> DataFrame:
+def impute_group_median(kept: DataFrame, regions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fill nulls with the exact median of the area's region, else the global median.
 
     Medians are over kept rows' observed values only; the per-region and
@@ -110,25 +121,25 @@ def impute_group_median(kept: DataFrame, regions: DataFrame) -> DataFrame:
     with_region = kept.join(regions, "area_code", "left").withColumn(
         "region", F.coalesce("region", F.lit(spec.OTHER_REGION))
     )
-    region_stats = with_region.groupBy("region").agg(*[F.median(f).alias(f"{f}__rm") for f in spec.FEATURES])
-    global_stats = kept.agg(*[F.median(f).alias(f"{f}__gm") for f in spec.FEATURES])
-    filled = with_region.join(F.broadcast(region_stats), "region", "left").crossJoin(F.broadcast(global_stats))
+    region_stats = with_region.groupBy(*by, "region").agg(*[F.median(f).alias(f"{f}__rm") for f in spec.FEATURES])
+    global_stats = kept.groupBy(*by).agg(*[F.median(f).alias(f"{f}__gm") for f in spec.FEATURES])
+    filled = _with_statistics(with_region.join(F.broadcast(region_stats), [*by, "region"], "left"), global_stats, by)
     cols = [F.coalesce(F.col(f), F.col(f"{f}__rm"), F.col(f"{f}__gm")).alias(f) for f in spec.FEATURES]
-    return filled.select("area_code", *cols, "name")
+    return filled.select(*by, "area_code", *cols, "name")
 
 
-def minmax_scale(imputed: DataFrame) -> DataFrame:
+def minmax_scale(imputed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Scale every non-flag feature to [0, 1]; a constant column becomes 0."""
     scaled = [f for f in spec.FEATURES if f not in spec.FLAG_FEATURES]
-    stats = imputed.agg(*[x for f in scaled for x in (F.min(f).alias(f"{f}__lo"), F.max(f).alias(f"{f}__hi"))])
-    joined = imputed.crossJoin(F.broadcast(stats))
+    stats = imputed.groupBy(*by).agg(*[x for f in scaled for x in (F.min(f).alias(f"{f}__lo"), F.max(f).alias(f"{f}__hi"))])
+    joined = _with_statistics(imputed, stats, by)
 
     def scale(f):
         lo, hi = F.col(f"{f}__lo"), F.col(f"{f}__hi")
         return F.when(hi == lo, F.when(F.col(f).isNotNull(), F.lit(0.0))).otherwise((F.col(f) - lo) / (hi - lo))
 
     cols = [scale(f).alias(f) if f in scaled else F.col(f) for f in spec.FEATURES]
-    return joined.select("area_code", *cols, "name")
+    return joined.select(*by, "area_code", *cols, "name")
 
 
 def standardize(features: DataFrame) -> DataFrame:

@@ -4,24 +4,28 @@ The cost that grows is profiles × areas.  The plan keeps it cheap:
 
 * Candidates come from an equi-join on the budget tier, not a theta join: an
   area is listed once for every tier whose ceiling covers its cost (six at
-  most), and a profile joins on its own tier.  The catalogue side is
-  broadcast when its size is proven small; otherwise both sides are salted
-  and shuffled on ``(tier, salt)``.
+  most), and a profile joins on its own tier.  Spark chooses the join from
+  the sizes of both sides.
 * Per-profile terms (squared weights times ideals, the ideal's norm) are
   projected before the join, so each pair costs a few multiply-adds, unrolled
   over the fourteen features inside whole-stage code generation.
 * Profiles arrive hash-partitioned by ``profile_id`` and a broadcast join keeps
   that partitioning, so the ranking window needs no further shuffle.
+
+A catalogue may lack some of the scored features.  The cosine is then taken
+over those it has; without a cost, every area is affordable; a passport term
+that reads a missing feature is 0.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.functions.columns import cheapest_tier, round_half_even
-from roamrank.operators.prepare import invert_features
 from roamrank.operators.resolve import lookup_areas
 
 PASSPORT_FEATURES = ["ru_visa_free", "schengen", "ru_sanctions_risk", "ru_banking_access"]
@@ -36,27 +40,44 @@ COMPONENTS = [
 ]
 
 
-def scoring_catalogue(features: DataFrame, area_lookup: DataFrame) -> DataFrame:
+def scored_features(features: DataFrame) -> list[str]:
+    """The scored features that a catalogue has; it must have one at least."""
+    found = [f for f in spec.SCORING_FEATURES if f in features.columns]
+    if not found:
+        raise ValueError(f"the catalogue has none of the scored features: {', '.join(spec.SCORING_FEATURES)}")
+    return found
+
+
+def scoring_catalogue(features: DataFrame, area_lookup: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per area: inverted scoring values ``x_<f>`` (null as 0.5), raw passport values,
-    raw cost, the cheapest tier that affords it, and its climate and language tags."""
-    inverted = invert_features(features.select("area_code", *spec.SCORING_FEATURES))
-    xs = inverted.select(
-        "area_code", *[F.coalesce(F.col(f), F.lit(0.5)).alias(f"x_{f}") for f in spec.SCORING_FEATURES]
-    )
+    raw cost, the cheapest tier that affords it, and its climate and language tags.
+
+    ``by`` names columns to keep that tell several catalogues apart.  Missing
+    features are null.
+    """
+    scored = scored_features(features)
+
+    def raw_value(f: str) -> Column:
+        return F.col(f) if f in features.columns else F.lit(None).cast("double")
+
+    inverted = {f: F.lit(1.0) - F.col(f) if f in spec.LOWER_IS_BETTER else F.col(f) for f in scored}
+    has_cost = "cost_of_living_index" in scored
     raw = features.select(
+        *by,
         "area_code",
         "name",
-        F.col("cost_of_living_index").alias("cost"),
-        cheapest_tier(F.col("cost_of_living_index")).alias("tier_min"),
-        *[F.col(f).alias(f"r_{f}") for f in PASSPORT_FEATURES],
-        *[F.col(f).alias(f"raw_{f}") for f in spec.SCORING_FEATURES],
+        raw_value("cost_of_living_index").alias("cost"),
+        (cheapest_tier(F.col("cost_of_living_index")) if has_cost else F.lit(0)).alias("tier_min"),
+        *[raw_value(f).alias(f"r_{f}") for f in PASSPORT_FEATURES],
+        *[raw_value(f).alias(f"raw_{f}") for f in spec.SCORING_FEATURES],
+        *[F.coalesce(inverted[f], F.lit(0.5)).alias(f"x_{f}") for f in scored],
     )
     tags = lookup_areas(area_lookup).select(
         "area_code",
         F.coalesce("warm", F.lit(False)).alias("area_warm"),
         F.coalesce("languages", F.array().cast("array<string>")).alias("area_languages"),
     )
-    return raw.join(xs, "area_code").join(tags, "area_code", "left").withColumns(
+    return raw.join(tags, "area_code", "left").withColumns(
         {
             "area_warm": F.coalesce("area_warm", F.lit(False)),
             "area_languages": F.coalesce("area_languages", F.array().cast("array<string>")),
@@ -86,11 +107,11 @@ def profiles_without_candidates(profiles: DataFrame, catalogue: DataFrame) -> Da
     return profiles.join(F.broadcast(tiers), "tier", "left_anti").select("profile_id", "budget_usd", "ceiling")
 
 
-def with_cosine_terms(df: DataFrame, weight_prefix: str = "w_") -> DataFrame:
+def with_cosine_terms(df: DataFrame, weight_prefix: str = "w_", features: Sequence[str] = spec.SCORING_FEATURES) -> DataFrame:
     """Per-profile parts of the weighted cosine: ``wwu_<f>``, ``ww_<f>`` and ``norm_u``."""
     cols = {}
     norm_sq = None
-    for f in spec.SCORING_FEATURES:
+    for f in features:
         w, u = F.col(f"{weight_prefix}{f}"), F.col(f"u_{f}")
         cols[f"wwu_{f}"] = w * w * u
         cols[f"ww_{f}"] = w * w
@@ -100,11 +121,11 @@ def with_cosine_terms(df: DataFrame, weight_prefix: str = "w_") -> DataFrame:
     return df.withColumns(cols)
 
 
-def cosine_column() -> Column:
+def cosine_column(features: Sequence[str] = spec.SCORING_FEATURES) -> Column:
     """Weighted cosine of a pair; 0 when either norm is 0."""
     num = None
     norm_sq = None
-    for f in spec.SCORING_FEATURES:
+    for f in features:
         x = F.col(f"x_{f}")
         a = F.col(f"wwu_{f}") * x
         b = F.col(f"ww_{f}") * x * x
@@ -114,17 +135,21 @@ def cosine_column() -> Column:
     return F.when((F.col("norm_u") == 0) | (norm_x == 0), F.lit(0.0)).otherwise(num / (F.col("norm_u") * norm_x))
 
 
-def bonus_columns() -> dict[str, Column]:
-    """Climate, language and passport terms of a pair (raw, unrounded)."""
+def bonus_columns(values: dict[str, Column] | None = None) -> dict[str, Column]:
+    """Climate, language and passport terms of a pair (raw, unrounded).
+
+    ``values`` may stand for the columns ``r_<feature>`` of an area.
+    """
+    r = {f"r_{f}": F.col(f"r_{f}") for f in PASSPORT_FEATURES} | (values or {})
     ru = F.col("user_is_russian")
-    visa_free = F.col("r_ru_visa_free")
+    visa_free = r["r_ru_visa_free"]
     visa = F.when(visa_free > 0.5, F.lit(spec.RU_VISA_FREE_BONUS)).otherwise(F.lit(0.0)) + F.when(
-        ~F.col("has_eu_visa") & (F.col("r_schengen") > 0.5) & (visa_free < 0.5), F.lit(spec.RU_SCHENGEN_PENALTY)
+        ~F.col("has_eu_visa") & (r["r_schengen"] > 0.5) & (visa_free < 0.5), F.lit(spec.RU_SCHENGEN_PENALTY)
     ).otherwise(F.lit(0.0))
-    sanctions = F.coalesce(F.lit(spec.RU_SANCTIONS_FACTOR) * F.col("r_ru_sanctions_risk"), F.lit(0.0)) + F.lit(0.0)
+    sanctions = F.coalesce(F.lit(spec.RU_SANCTIONS_FACTOR) * r["r_ru_sanctions_risk"], F.lit(0.0)) + F.lit(0.0)
     banking = F.when(
         F.col("needs_banking_access"),
-        F.coalesce(F.lit(spec.RU_BANKING_FACTOR) * F.col("r_ru_banking_access"), F.lit(0.0)),
+        F.coalesce(F.lit(spec.RU_BANKING_FACTOR) * r["r_ru_banking_access"], F.lit(0.0)),
     ).otherwise(F.lit(0.0))
     overlap = F.coalesce(F.arrays_overlap("languages", "area_languages"), F.lit(False))
     return {
@@ -138,9 +163,17 @@ def bonus_columns() -> dict[str, Column]:
     }
 
 
-def score_pairs(pairs: DataFrame, cluster_bonus: Column | None = None) -> DataFrame:
+def total_score(values: dict[str, Column] | None = None) -> Column:
+    """The rounded score of a pair in no favoured segment; ``values`` as in ``bonus_columns``."""
+    total = cosine_column() + F.lit(0.0)
+    for bonus in bonus_columns(values).values():
+        total = total + bonus
+    return round_half_even(total, 4)
+
+
+def score_pairs(pairs: DataFrame, cluster_bonus: Column | None = None, features: Sequence[str] = spec.SCORING_FEATURES) -> DataFrame:
     """Add the raw components, the rounded ``score`` and rounded components to candidate pairs."""
-    raw = {"base_sim": cosine_column()}
+    raw = {"base_sim": cosine_column(features)}
     raw["cluster_bonus"] = cluster_bonus if cluster_bonus is not None else F.lit(0.0)
     raw.update(bonus_columns())
     df = pairs.withColumns({f"raw_{k}": v for k, v in raw.items()})
@@ -158,6 +191,31 @@ def top_n(scored: DataFrame, n: int = spec.TOP_N, keys=("profile_id",), score: s
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
+def target_ranks(
+    asked: DataFrame, catalogue: DataFrame, score: Column, keys: Sequence[str], free: Column | None = None, n: int = spec.TOP_N
+) -> DataFrame:
+    """``keys`` and ``rank``: the place of each row's ``target`` in its list of the ``n`` best areas; null if not listed.
+
+    A row of ``asked`` holds what ``score`` needs of a profile, the profile's
+    ``tier``, and an area of the catalogue as ``target``; ``keys`` tell its rows
+    apart.  The rank is one more than the number of affordable areas that beat
+    the target, ties going to the smaller code, so nothing is sorted and each
+    list is counted where its rows are.  Where ``free`` is true, every area is
+    affordable.
+    """
+    free = F.lit(False) if free is None else free
+    areas = catalogue.drop("name").withColumnRenamed("tier_min", "afford_from")
+    affordable = F.coalesce(F.col("tier") >= F.col("afford_from"), F.lit(False)) | free
+    own = asked.join(areas.withColumnRenamed("area_code", "target"), "target").select(
+        *asked.columns, score.alias("target_score"), affordable.alias("target_affordable")
+    )
+    tiers = F.explode(F.sequence(F.lit(0), F.lit(len(spec.BUDGET_TIERS) - 1)))
+    pairs = own.join(areas.withColumn("tier", tiers), "tier").where(affordable | ~F.col("target_affordable")).withColumn("score", score)
+    ahead = (F.col("score") > F.col("target_score")) | ((F.col("score") == F.col("target_score")) & (F.col("area_code") < F.col("target")))
+    counted = pairs.groupBy(*keys).agg(F.count_if(ahead).alias("ahead"), F.max("target_affordable").alias("listed"))
+    return counted.select(*keys, F.when(F.col("listed") & (F.col("ahead") < n), (F.col("ahead") + 1).cast("int")).alias("rank"))
+
+
 def competition_rank(scored: DataFrame) -> DataFrame:
     """1 + the number of the profile's candidates with a strictly higher score."""
     w = Window.partitionBy("profile_id").orderBy(F.col("score").desc())

@@ -13,9 +13,9 @@ from roamrank import spec
 from roamrank.operators import bandit as B
 from roamrank.operators import evaluation as EV
 from roamrank.operators import profiles as P
+from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
 from roamrank.plans.evaluation_jobs import training_draws
-from roamrank.plans.ranking_jobs import arm_ranked
 from roamrank.session import materialize
 from roamrank.sources import sinks
 from roamrank.sources.tables import Tables
@@ -29,8 +29,9 @@ def _labelled(t: Tables, inputs: R.RankingInputs) -> DataFrame:
 
 def rewards_for(inputs: R.RankingInputs, labels: DataFrame, accepted: DataFrame, arms: DataFrame) -> DataFrame:
     """NDCG@10 of each label's target under every arm's weights."""
-    top = arm_ranked(inputs, arms, accepted).select("profile_id", "arm", "rank", "area_code")
-    return B.arm_rewards(labels, top, arms)
+    armed = S.with_cosine_terms(S.with_arm_weights(accepted, arms), weight_prefix="aw_")
+    asked = materialize(armed.join(labels.select("profile_id", "target").distinct(), "profile_id"))
+    return B.arm_rewards(labels, S.target_ranks(asked, inputs.catalogue, S.cosine_column(), ["profile_id", "target", "arm"]))
 
 
 def _arm_rewards(t: Tables, inputs: R.RankingInputs) -> DataFrame:
@@ -110,6 +111,12 @@ def feedback_event_time_windows(spark: SparkSession, folder: str) -> DataFrame:
     return B.event_time_windows(Tables(spark, folder).feedback)
 
 
+def replay_policy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """What the policy would have earned each day, had it been retrained every night."""
+    t = Tables(spark, folder)
+    return B.replay_policy_daily(t.feedback, t.policy_arms)
+
+
 def train_policy(t: Tables) -> DataFrame:
     """Replay sampled labelled profiles in order of their ids; the training history."""
     inputs = R.ranking_inputs(t)

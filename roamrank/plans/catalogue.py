@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamrank.operators import prepare
+from roamrank.operators import history, prepare
 from roamrank.session import materialize
 from roamrank.sources.indicators import collect_indicators
 from roamrank.sources.rankings import collect_rankings
@@ -74,3 +74,27 @@ def feature_table(t: Tables) -> DataFrame:
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve, merge, fill, drop sparse rows, impute and scale into the area feature table."""
     return feature_table(Tables(spark, folder))
+
+
+def monthly_feature_tables(t: Tables) -> DataFrame:
+    """The feature table as it was known at the end of each month in which pages landed, materialised.
+
+    One row per (month, area); curated lists are used as they are now.
+    """
+    months = history.months_fetched(t.indicator_pages, t.ranking_pages)
+    visa = typed_visa_dimension(t.visa_records).withColumn("month", F.explode(history.months_column(months)))
+    by = history.MONTH
+    merged = materialize(
+        prepare.merge_sources(
+            history.monthly_indicators(t.indicator_pages, months),
+            history.monthly_rankings(t.ranking_pages, months),
+            visa,
+            t.area_lookup,
+            t.name_aliases,
+            by,
+        )
+    )
+    kept = prepare.drop_sparse_rows(prepare.fill_defaults(merged, by=by))
+    imputed = prepare.impute_group_median(kept, prepare.assign_region(t.area_lookup), by)
+    return materialize(prepare.minmax_scale(imputed, by))
+

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.operators import evaluation as EV
+from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
 from roamrank.session import materialize
 from roamrank.sources import sinks
@@ -74,6 +75,19 @@ def eval_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     return EV.eval_by_channel(ev.results, ev.inputs.current)
 
 
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the recommender finds the relevant area without each scored feature."""
+    t = Tables(spark, folder)
+    inputs = R.ranking_inputs(t)
+    labels = EV.labelled_profiles(t.profile_targets, inputs.accepted, inputs.features).select("profile_id", "target")
+    variants = EV.without_each_feature(spark)
+    weighted = S.with_arm_weights(inputs.accepted.join(labels, "profile_id"), variants).withColumnRenamed("name", "removed")
+    asked = materialize(S.with_cosine_terms(weighted, weight_prefix="aw_"))
+    free = F.col("removed") == "cost_of_living_index"
+    ranks = S.target_ranks(asked, inputs.catalogue, EV.score_without(), ["profile_id", "target", "removed"], free)
+    return EV.feature_ablation(variants, ranks)
+
+
 def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
     """Self-retrieval summary per segment and overall, with coverage."""
     ev = evaluation(Tables(spark, folder))

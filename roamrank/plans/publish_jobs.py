@@ -78,3 +78,13 @@ def publish_recommendations(spark: SparkSession, folder: str, out: str | None =
     return inputs.validated.select("profile_id", "accepted", "reason").join(lists, "profile_id", "left").select(
         "profile_id", status.alias("status"), "reason", F.coalesce("n", F.lit(0)).alias("n_areas"), "best_area"
     )
+
+
+def backfill_feature_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rebuild the area feature table as it was known at the end of each month, and publish all months as one version."""
+    out = out or run_folder(spark, "monthly-feature-tables")
+    version = sinks.new_version(out)
+    table = C.monthly_feature_tables(Tables(spark, folder))
+    sinks.parquet_sink(table.orderBy("month", "area_code"), f"{version}/feature_table")
+    sinks.announce(spark, out, version)
+    return spark.read.parquet(f"{version}/feature_table")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from roamrank import spec
 from roamrank.functions.columns import strip_space
 from roamrank.operators import explain as X
+from roamrank.operators import history
 from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
 from roamrank.plans import recommend as R
+from roamrank.plans.catalogue import monthly_feature_tables
 from roamrank.session import materialize
+from roamrank.sources.catalogue_file import read_catalogue
 from roamrank.sources.tables import Tables
 
 
@@ -232,3 +235,25 @@ def rank_with_weights(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Current profiles that fail validation, with the first failing check."""
     return P.rejected_profiles(P.current_profiles(Tables(spark, folder).profiles))
+
+
+def recommend_from_file(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Rank every current profile against the catalogue in a CSV file, with the features that the file has."""
+    t = Tables(spark, folder)
+    inputs = R.ranking_inputs(t, materialize(read_catalogue(spark, path)))
+    return R.recommend(inputs).select(*R.RANKING_COLUMNS)
+
+
+def recommendation_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much people's lists change from month to month as the sources are updated.
+
+    Everyone's current request is ranked against the catalogues of all months in one plan.
+    """
+    t = Tables(spark, folder)
+    monthly = monthly_feature_tables(t)
+    months = sorted(r.month for r in monthly.select("month").distinct().collect())
+    catalogue = materialize(S.scoring_catalogue(monthly, t.area_lookup, history.MONTH))
+    accepted = R.accepted_with_terms(P.validated(P.current_profiles(t.profiles)))
+    scored = S.score_pairs(S.candidate_pairs(S.with_cosine_terms(accepted), catalogue))
+    lists = S.top_n(scored.select("profile_id", "month", "area_code", "score"), keys=("profile_id", "month"))
+    return history.list_drift(lists, months)

@@ -32,6 +32,7 @@ class RankingInputs:
     current: DataFrame
     validated: DataFrame
     accepted: DataFrame
+    scored: list[str]
 
 
 def ranking_inputs(t: Tables, features: DataFrame | None = None, profiles: DataFrame | None = None) -> RankingInputs:
@@ -48,15 +49,19 @@ def ranking_inputs(t: Tables, features: DataFrame | None = None, profiles: DataF
     catalogue = materialize(S.scoring_catalogue(features, t.area_lookup))
     current = P.current_profiles(profiles if profiles is not None else t.profiles)
     validated = P.validated(current)
+    accepted = accepted_with_terms(validated)
+    return RankingInputs(features, catalogue, current, validated, accepted, S.scored_features(features))
+
+
+def accepted_with_terms(validated: DataFrame) -> DataFrame:
     accepted = P.with_scoring_terms(validated.filter("accepted").drop("accepted", "reason"))
-    accepted = materialize(accepted).repartition("profile_id")
-    return RankingInputs(features, catalogue, current, validated, accepted)
+    return materialize(accepted).repartition("profile_id")
 
 
 def scored_candidates(inputs: RankingInputs, accepted: DataFrame | None = None, cluster: Column | None = None):
     accepted = accepted if accepted is not None else inputs.accepted
-    pairs = S.candidate_pairs(S.with_cosine_terms(accepted), inputs.catalogue)
-    return S.score_pairs(pairs, cluster)
+    pairs = S.candidate_pairs(S.with_cosine_terms(accepted, features=inputs.scored), inputs.catalogue)
+    return S.score_pairs(pairs, cluster, inputs.scored)
 
 
 def top_lists(scored: DataFrame, n: int = spec.TOP_N) -> DataFrame:
@@ -84,8 +89,8 @@ def recommend(inputs: RankingInputs, accepted: DataFrame | None = None, n: int =
     accepted = accepted if accepted is not None else inputs.accepted
     keys = recommend_keys(inputs, accepted, n).select("profile_id", "area_code", "rank")
     catalogue = inputs.catalogue
-    detail = keys.join(S.with_cosine_terms(accepted), "profile_id").join(catalogue, "area_code")
-    return S.score_pairs(detail)
+    detail = keys.join(S.with_cosine_terms(accepted, features=inputs.scored), "profile_id").join(catalogue, "area_code")
+    return S.score_pairs(detail, features=inputs.scored)
 
 
 def labelled_accepted(inputs: RankingInputs, labels: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ is set aside with a reason instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +89,11 @@ def last_record_wins(valid: DataFrame, pages: DataFrame) -> DataFrame:
     so a hot area code never gathers its records in one task.
     """
     runs = pages.groupBy("fetch_id").agg(F.max("fetched_at").alias("run_fetched_at"))
-    ordered = valid.join(runs, "fetch_id")
+    return newest_records(valid.join(runs, "fetch_id"))
+
+
+def newest_records(ordered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The last value per (indicator, area code), within each value of ``by``, of records with their run's landing time."""
     newest = F.max(
         F.struct(
             F.col("run_fetched_at"),
@@ -98,12 +104,12 @@ def last_record_wins(valid: DataFrame, pages: DataFrame) -> DataFrame:
             F.col("country_name"),
         )
     ).alias("newest")
-    return ordered.groupBy("indicator", "iso3").agg(newest).select(
-        "indicator", "iso3", F.col("newest.country_name").alias("country_name"), F.col("newest.value").alias("value")
+    return ordered.groupBy(*by, "indicator", "iso3").agg(newest).select(
+        *by, "indicator", "iso3", F.col("newest.country_name").alias("country_name"), F.col("newest.value").alias("value")
     )
 
 
-def indicator_pivot(latest: DataFrame, codes=None) -> DataFrame:
+def indicator_pivot(latest: DataFrame, codes=None, by: Sequence[str] = ()) -> DataFrame:
     """One wide row per area code present for any mapped indicator.
 
     The name comes from the first indicator, in mapping order, that has the key.
@@ -116,7 +122,7 @@ def indicator_pivot(latest: DataFrame, codes=None) -> DataFrame:
     aggs = [F.min_by("country_name", "priority").alias("name")] + [
         F.max(F.when(F.col("indicator") == code, F.col("value"))).alias(feature) for code, feature in codes
     ]
-    return mapped.groupBy(F.col("iso3").alias("area_code")).agg(*aggs)
+    return mapped.groupBy(*by, F.col("iso3").alias("area_code")).agg(*aggs)
 
 
 def collect_indicators(pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ is what makes a regular-expression cut exact here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from html.entities import name2codepoint
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,8 @@ PAGE_KEYS = ["page_id", "section", "fetched_at"]
 def _decoded(piece: Column) -> Column:
     """The character that a reference stands for; other text and unknown references as they are."""
     names = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
-    named = F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]), F.substring(piece, 2, F.length(piece) - 2))
+    keys, characters = (F.split(F.lit("\n".join(part)), "\n") for part in (names.keys(), names.values()))
+    named = F.try_element_at(F.map_from_arrays(keys, characters), F.substring(piece, 2, F.length(piece) - 2))
     hexadecimal = F.lower(F.substring(piece, 3, 1)) == "x"
     digits = F.regexp_extract(piece, r"^&#[xX]?([0-9a-fA-F]+);$", 1)
     code = F.conv(digits, 10, 16)
@@ -57,6 +59,15 @@ def _extract_all(c: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract_all(c, F.lit(pattern), F.lit(group))
 
 
+def _once(c: Column) -> Column:
+    """The value of ``c``, worked out once for each row, however often later columns use it.
+
+    The optimiser copies an expression into each place that uses it, but not
+    across a row generator.
+    """
+    return F.explode(F.array(c))
+
+
 def _table_markup(html: str = "html") -> Column:
     """The first table with id ``t2``, else the first with class ``stripe``, else null."""
     tables = _extract_all(F.col(html), _TABLE, 0)
@@ -88,42 +99,32 @@ def ranking_tables(pages: DataFrame) -> DataFrame:
 
     ``has_table`` is false when a page has no ranking table.
     """
-    df = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, _table_markup().alias("tbl"))
+    df = pages.select(*PAGE_KEYS, _once(_table_markup()).alias("tbl"))
     cells = F.transform(_body_rows(), lambda r: F.transform(_extract_all(r, _TD, 1), cell_text))
-    return df.select(
-        *PAGE_KEYS,
-        F.col("tbl").isNotNull().alias("has_table"),
-        F.when(F.col("tbl").isNotNull(), _headers()).alias("headers"),
-        F.when(F.col("tbl").isNotNull(), F.filter(cells, lambda r: F.size(r) >= 2)).alias("rows"),
+    found = F.col("tbl").isNotNull()
+    parts = F.struct(
+        found.alias("has_table"),
+        F.when(found, _headers()).alias("headers"),
+        F.when(found, F.filter(cells, lambda r: F.size(r) >= 2)).alias("rows"),
     )
+    return df.select(*PAGE_KEYS, _once(parts).alias("parts")).select(*PAGE_KEYS, "parts.*")
 
 
-def newest_usable_pages(pages: DataFrame) -> DataFrame:
-    """The newest page of each section whose ranking table has a row of at least two cells with a name."""
-    found = spread(pages.select(*PAGE_KEYS, "html")).select(*PAGE_KEYS, _table_markup().alias("tbl"))
-    tables = mapped_columns(found.select(*PAGE_KEYS, _headers().alias("headers"), _body_rows().alias("rows")))
-
-    def named(row: Column) -> Column:
-        cells = _extract_all(row, _TD, 1)
-        name = cell_text(F.try_element_at(cells, F.col("name_col") + 1))
-        return (F.size(cells) >= 2) & F.coalesce(name != "", F.lit(False))
-
-    usable = tables.select(*PAGE_KEYS, F.exists("rows", named).alias("usable"))
-    newest = usable.groupBy("section").agg(F.max(F.when(F.col("usable"), F.struct("fetched_at", "page_id"))).alias("newest"))
-    return pages.select(*PAGE_KEYS, "html").join(newest.select("section", "newest.page_id"), ["section", "page_id"], "left_semi")
+def _html(pages: DataFrame) -> DataFrame:
+    return spread(pages.select(*PAGE_KEYS, "html"))
 
 
 def pages_without_table(pages: DataFrame) -> DataFrame:
     """Report of landed pages that hold no ranking table."""
     meta = pages.select(*PAGE_KEYS, "url", "html")
-    return ranking_tables(meta).filter(~F.col("has_table")).select(*PAGE_KEYS).join(
+    return ranking_tables(spread(meta)).filter(~F.col("has_table")).select(*PAGE_KEYS).join(
         pages.select("page_id", "url"), "page_id"
     )
 
 
 def html_table_cells(pages: DataFrame) -> DataFrame:
     """Long table of the ranking table's body cells with their header text."""
-    tables = ranking_tables(pages).filter("has_table")
+    tables = ranking_tables(_html(pages)).filter("has_table")
     rows = tables.select(*PAGE_KEYS, "headers", F.posexplode("rows").alias("row_no", "cells"))
     cells = rows.select(*PAGE_KEYS, "row_no", "headers", F.posexplode("cells").alias("col_no", "text"))
     return cells.select(
@@ -160,7 +161,7 @@ def mapped_columns(tables: DataFrame, patterns=None) -> DataFrame:
 def header_mapping(pages: DataFrame, patterns=None) -> DataFrame:
     """(page, target) → mapped column position and header text, plus the name column."""
     patterns = patterns or spec.RANKING_HEADER_PATTERNS
-    tables = mapped_columns(ranking_tables(pages).filter("has_table AND size(rows) > 0"), patterns)
+    tables = mapped_columns(ranking_tables(_html(pages)).filter("has_table AND size(rows) > 0"), patterns)
     entries = [F.struct(F.lit(t).alias("target"), F.col(f"{t}_col").alias("col_no")) for t, _ in patterns]
     entries.append(F.struct(F.lit("name").alias("target"), F.col("name_col").alias("col_no")))
     long = tables.select("page_id", "headers", F.inline(F.array(*entries)))
@@ -179,8 +180,13 @@ def parse_number(text: Column) -> Column:
 
 def lenient_numbers(pages: DataFrame, patterns=None) -> DataFrame:
     """One typed row per body row with a non-blank name."""
+    return typed_rows(ranking_tables(_html(pages)), patterns)
+
+
+def typed_rows(tables: DataFrame, patterns=None) -> DataFrame:
+    """One typed row per body row with a non-blank name, of the tables that ``ranking_tables`` found."""
     patterns = patterns or spec.RANKING_HEADER_PATTERNS
-    tables = mapped_columns(ranking_tables(pages).filter("has_table"), patterns)
+    tables = mapped_columns(tables.filter("has_table"), patterns)
     kept = [f"{t}_col" for t, _ in patterns]
     rows = tables.select(*PAGE_KEYS, "name_col", *kept, F.posexplode("rows").alias("row_no", "cells"))
     name = strip_space(F.try_element_at("cells", F.col("name_col") + 1))
@@ -198,7 +204,34 @@ def lenient_numbers(pages: DataFrame, patterns=None) -> DataFrame:
     return typed.filter(F.col("name").isNotNull() & (F.col("name") != ""))
 
 
-def merge_ranking_sections(rows: DataFrame, patterns=None) -> DataFrame:
+def newest_usable_rows(pages: DataFrame, patterns=None, period: Column | None = None) -> DataFrame:
+    """Typed rows of each section's newest page that has a named row; with ``period``, of the newest in each.
+
+    ``period`` is an expression over ``fetched_at``.  Pages are chosen by their
+    landing time alone, and only the newest one is parsed.  Where that has no
+    named row, the section's other pages are parsed as well; the rows may then
+    include those of older pages.
+    """
+    groups = ["section", "period"]
+    period = F.lit("") if period is None else period
+    pages = pages.select(*PAGE_KEYS, "html").withColumn("period", period)
+    newest = pages.groupBy(*groups).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    chosen = pages.join(newest, [*groups, "page_id"], "left_semi").repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    rows = materialize(typed_rows(ranking_tables(chosen), patterns).withColumn("period", period))
+    others = pages.join(rows.select(*groups).distinct(), groups, "left_anti").join(newest, [*groups, "page_id"], "left_anti")
+    if others.isEmpty():
+        return rows
+    return rows.unionByName(materialize(typed_rows(ranking_tables(others), patterns).withColumn("period", period)))
+
+
+def newest_page_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows of each section's newest page, within each value of ``by``."""
+    groups = [*by, "section"]
+    newest = rows.groupBy(*groups).agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return rows.join(newest, [*groups, "page_id"], "left_semi")
+
+
+def merge_ranking_sections(rows: DataFrame, patterns=None, by: Sequence[str] = ()) -> DataFrame:
     """Newest page per section, last row per repeated name, sections combined by name.
 
     ``rows`` are lenient_numbers rows.  Each target column comes from the
@@ -206,20 +239,13 @@ def merge_ranking_sections(rows: DataFrame, patterns=None) -> DataFrame:
     """
     patterns = patterns or spec.RANKING_HEADER_PATTERNS
     targets = [t for t, _ in patterns]
-    newest = rows.groupBy("section").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
-    current = rows.join(newest, (rows.section == newest.section) & (rows.page_id == newest.newest.page_id), "left_semi")
-    last_row = current.groupBy("section", "name").agg(
+    last_row = newest_page_rows(rows, by).groupBy(*by, "section", "name").agg(
         F.max(F.struct("row_no", *targets)).alias("last")
     )
-    per_name = last_row.select("name", *[F.col(f"last.{t}").alias(t) for t in targets])
-    return per_name.groupBy("name").agg(*[F.max(t).alias(t) for t in targets])
+    per_name = last_row.select(*by, "name", *[F.col(f"last.{t}").alias(t) for t in targets])
+    return per_name.groupBy(*by, "name").agg(*[F.max(t).alias(t) for t in targets])
 
 
 def collect_rankings(pages: DataFrame, patterns=None) -> DataFrame:
-    """Landed ranking pages → one typed row per area name with nine index values.
-
-    Only the newest usable page of each section is parsed, and its rows are
-    written once for all that build on them.
-    """
-    rows = materialize(lenient_numbers(newest_usable_pages(pages), patterns))
-    return merge_ranking_sections(rows, patterns)
+    """Landed ranking pages → one typed row per area name with nine index values."""
+    return merge_ranking_sections(newest_usable_rows(pages, patterns), patterns)
