@@ -153,15 +153,21 @@ def count_edited(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def replacements(docs: DataFrame, pattern: str, text: str) -> DataFrame:
-    """``docs`` with ``edits`` that replace every match of a regular expression by ``text``."""
+    """``docs`` with ``edits`` that replace every match of a regular expression by ``text``.
+
+    The expression must not match an empty text.
+    """
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    # what stands before each match tells its place; the same text may occur earlier without being a match
+    before = F.slice(F.split("text", pattern), F.lit(1), F.size(found))
     added = F.lit(text)
     none = F.array().cast("array<struct<start:int,length:int,text:string>>")
 
-    def add(state: Column, match: Column) -> Column:
-        at = F.call_function("locate", match, F.col("text"), state["next"])
-        edit = F.struct((at - 1).alias("start"), F.char_length(match).alias("length"), added.alias("text"))
-        return F.struct((at + F.char_length(match)).alias("next"), F.array_append(state["edits"], edit).alias("edits"))
+    def add(state: Column, pair: Column) -> Column:
+        at, length = state["next"] + F.char_length(pair["before"]), F.char_length(pair["match"])
+        edit = F.struct(at.alias("start"), length.alias("length"), added.alias("text"))
+        return F.struct((at + length).alias("next"), F.array_append(state["edits"], edit).alias("edits"))
 
-    edits = F.aggregate(found, F.struct(F.lit(1).alias("next"), none.alias("edits")), add, lambda s: s["edits"])
+    pairs = F.arrays_zip(before.alias("before"), found.alias("match"))
+    edits = F.aggregate(pairs, F.struct(F.lit(0).alias("next"), none.alias("edits")), add, lambda s: s["edits"])
     return docs.withColumn("edits", edits)

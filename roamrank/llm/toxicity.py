@@ -137,39 +137,46 @@ def train(texts: Iterable[bytes], toxic: np.ndarray, seed: int = 5) -> Model:
     return Model(embedding @ layer, float(bias))
 
 
-def _first_texts(examples: DataFrame, label: int) -> DataFrame:
-    """The first MAX_EXAMPLES different texts of a class, by hash."""
-    own = examples.where(F.col("toxic") == label).select("text", F.xxhash64("text").alias("hash"))
-    # only hashes are shuffled for the whole class; copies of a text share one
-    first = own.select("hash").distinct().orderBy("hash").limit(MAX_EXAMPLES)
-    return own.join(F.broadcast(first), "hash", "left_semi").distinct().orderBy("hash", "text").limit(MAX_EXAMPLES)
+def _train(texts: DataFrame, examples: DataFrame) -> Model:
+    """Train on ``(hash, text)``, of which ``(hash, toxic)`` names the examples: the first MAX_EXAMPLES of each class by hash.
+
+    Only hashes are shuffled for all examples; the texts chosen are then fetched by them.
+    """
+    examples = examples.distinct()
+    chosen = [examples.where(F.col("toxic") == label).orderBy("hash").limit(MAX_EXAMPLES) for label in (0, 1)]
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "hash").distinct().toPandas()
+    found = found.sort_values(["toxic", "hash"], kind="stable")
+    return train(((t or "").encode() for t in found["text"]), found["toxic"].to_numpy(dtype=np.int64))
+
+
+def _hash() -> Column:
+    return F.xxhash64("text").alias("hash")
 
 
 def train_on(examples: DataFrame) -> Model:
     """Train on at most MAX_EXAMPLES different texts of each class of ``(text, toxic)``; rows without a label are ignored."""
-    chosen = [_first_texts(examples, label).toPandas() for label in (0, 1)]
-    texts = ((t or "").encode() for part in chosen for t in part["text"])
-    return train(texts, np.concatenate([np.full(len(part), label) for label, part in enumerate(chosen)]))
+    return _train(examples.select(_hash(), "text"), examples.select(_hash(), "toxic"))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, score)``: the probability that each whole text is toxic.
+def probability(text: str, model: Model) -> Column:
+    """The probability that each whole text is toxic; a null or empty text is scored as one empty word."""
+    known = _WordScores(model)
 
-    A null or empty text is scored as one empty word.
-    """
+    def of(column: pa.Array) -> pa.Array:
+        scores = []
+        for value in arrow.values(column):
+            most = max(map(known.__getitem__, _words(value) or [""]))
+            scores.append(1 / (1 + math.exp(-min(30.0, max(-30.0, most + model.bias)))))
+            if len(known) > MAX_WORDS:
+                known.clear()
+        return pa.array(scores, pa.float64())
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordScores(model)
-        for batch in batches:
-            scores = []
-            for text in arrow.texts(batch, "text"):
-                most = max(map(known.__getitem__, _words(text) or [""]))
-                scores.append(1 / (1 + math.exp(-min(30.0, max(-30.0, most + model.bias)))))
-                if len(known) > MAX_WORDS:
-                    known.clear()
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
+    return F.arrow_udf(of, "double")(F.col(text).cast("string"))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of, "doc_id long, score double")
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, score)`` of every row: the probability that its whole text is toxic."""
+    return docs.select(F.col("doc_id").cast("long"), probability("text", model).alias("score"))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -180,4 +187,4 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on the labelled documents that are not held out."""
     marked = labels.where(~held_out()).select("doc_id", "toxic").where("toxic is not null").distinct()
-    return train_on(docs.select("doc_id", "text").join(marked, "doc_id"))
+    return _train(docs.select(_hash(), "text"), docs.select("doc_id", _hash()).join(marked, "doc_id").select("hash", "toxic"))
