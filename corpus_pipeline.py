@@ -18,11 +18,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, learnt from the folder's ``labels``."""
+    """Drop documents that are more likely toxic than not, learnt from the folder's ``labels``.
+
+    Each row is judged by its own text, with or without an id.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scores = toxicity.score(docs, toxicity.train_on_labels(docs, labels))
-    rejected = scores.where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    model = toxicity.train_on_labels(docs, labels)
+    return docs.where(toxicity.probability("text", model) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
