@@ -185,9 +185,7 @@ def evaluation_summary(results: DataFrame, top: DataFrame, features: DataFrame)
         "ndcg",
         "hit_rate",
         "diversity",
-        round_half_even(
-            F.try_divide(F.coalesce(F.col("covered"), F.lit(0)).cast("double"), F.col("catalogue")), 4
-        ).alias("coverage"),
+        F.try_divide(F.coalesce(F.col("covered"), F.lit(0)).cast("double"), F.col("catalogue")).alias("coverage"),
     )
 
 

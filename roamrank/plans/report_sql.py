@@ -89,7 +89,7 @@ EVALUATION_SUMMARY = _q(
   UNION ALL SELECT 'all', profile_id, ndcg, hit, diversity FROM results
 )
 SELECT g.segment, g.n AS n_profiles, g.ndcg, g.hit_rate, g.diversity,
-  {_round("COALESCE(c.covered, 0)::DOUBLE / (SELECT count(*) FROM features)", 4)} AS coverage
+  COALESCE(c.covered, 0)::DOUBLE / (SELECT count(*) FROM features) AS coverage
 FROM (SELECT segment, {_MEANS} FROM groups GROUP BY segment) g
 LEFT JOIN (
   SELECT g.segment, count(DISTINCT t.area_code) AS covered
