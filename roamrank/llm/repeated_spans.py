@@ -36,8 +36,10 @@ RUN = 16
 
 # Windows of reference text in one automaton, which takes about 0.5 KB a word.
 SHARD_WINDOWS = 60_000
-# Documents streamed through one copy of an automaton.
-SHARD_DOCS = 2_000
+# Windows of one document that go to the same automaton.
+SEGMENT_WINDOWS = 20_000
+# Passages streamed through one copy of an automaton.
+SHARD_PASSAGES = 2_000
 # Words hashed at once, which bounds the memory that a very long text takes.
 BLOCK_WORDS = 50_000
 # Longer words are hashed by their digest.
@@ -183,12 +185,23 @@ def runs_of(sorted_numbers: np.ndarray) -> list[tuple[int, int]]:
 
 @dataclass
 class Repeats:
-    """What the search finds."""
+    """What the search finds.
 
-    #: ``(doc_id, n_words, digest)`` of every document; digest: SHA-256 of its words, joined by one space
+    A text is known by ``(doc_id, text_key)``, so rows that share an id but not their text stay apart.
+    """
+
+    #: ``(doc_id, text_key, n_words, digest)`` of every row; digest: SHA-256 of its words, joined by one space
     profiles: DataFrame
-    #: ``(doc_id, spans)`` of documents that lose words: half-open ranges of word positions, which may overlap
-    spans: DataFrame
+    #: ``(doc_id, text_key, n_words)`` of texts that an earlier document has too; they lose every word
+    copies: DataFrame
+    #: ``(doc_id, text_key, text, spans)`` of other texts that lose words; spans: half-open ranges of word positions,
+    #: which may overlap
+    cut: DataFrame
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -201,48 +214,61 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
                 marks.append(np.unique(window_marks(words)[1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(digests), pa.array(marks, pa.list_(pa.int64()))],
-                ["doc_id", "n_words", "digest", "marks"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(n_words, pa.int64()), pa.array(digests), pa.array(marks, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "n_words", "digest", "marks"],
             )
 
-    return docs.mapInArrow(of, "doc_id long, n_words long, digest string, marks array<long>")
+    return docs.mapInArrow(of, "doc_id long, text_key long, n_words long, digest string, marks array<long>")
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """``(doc_id, start, window)`` of the windows whose mark is in the row's ``marks``."""
+    """``(row, doc_id, start, window)`` of the windows whose mark is in the row's ``marks``."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, marks in zip(arrow.whole(batch.column("doc_id")), arrow.texts(batch, "text"), batch.column("marks")):
+            rows, ids = arrow.whole(batch.column("row")), arrow.whole(batch.column("doc_id"))
+            for row, doc_id, text, marks in zip(rows, ids, arrow.texts(batch, "text"), batch.column("marks")):
                 windows, own = window_marks(text.split())
                 starts = np.flatnonzero(np.isin(own, arrow.whole(marks.values)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32)), pa.array(windows[starts])],
-                    ["doc_id", "start", "window"],
+                    [pa.array(np.full(len(starts), row)), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32)), pa.array(windows[starts])],
+                    ["row", "doc_id", "start", "window"],
                 )
 
-    return texts.select("doc_id", "text", "marks").mapInArrow(of, "doc_id long, start int, window long")
+    return texts.select("row", "doc_id", "text", "marks").mapInArrow(of, "row long, doc_id long, start int, window long")
+
 
+def _passages(texts: DataFrame, claims: DataFrame) -> DataFrame:
+    """``(row, doc_id, at, passage, shard, first)``: the unbroken stretches of text that each shard's windows cover.
 
-def _passages(texts: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(doc_id, at, passage)``: the unbroken stretches of text that the windows at ``starts`` cover."""
+    ``first``: 1 if the document is the first to have these windows, else 0.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, starts in zip(arrow.whole(batch.column("doc_id")), arrow.texts(batch, "text"), batch.column("starts")):
+            rows, ids = arrow.whole(batch.column("row")), arrow.whole(batch.column("doc_id"))
+            for row, doc_id, text, claims in zip(rows, ids, arrow.texts(batch, "text"), batch.column("claims")):
                 words = text.split()
-                runs = runs_of(np.unique(arrow.whole(starts.values)))
+                start, shard, first = (arrow.whole(field) for field in claims.values.flatten())
+                order = np.lexsort((start, first, shard))
+                start, shard, first = start[order], shard[order], first[order]
+                breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(shard) != 0) | (np.diff(first) != 0))
+                begins, ends = np.r_[0, breaks + 1], np.r_[breaks, len(start) - 1]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([doc_id] * len(runs), pa.int64()),
-                        pa.array([a for a, _ in runs], pa.int32()),
-                        pa.array([b" ".join(words[a : b + WINDOW]) for a, b in runs], pa.binary()),
+                        pa.array(np.full(len(begins), row)),
+                        pa.array(np.full(len(begins), doc_id)),
+                        pa.array(start[begins]),
+                        pa.array([b" ".join(words[a : b + WINDOW]) for a, b in zip(start[begins], start[ends])], pa.binary()),
+                        pa.array(shard[begins]),
+                        pa.array(first[begins]),
                     ],
-                    ["doc_id", "at", "passage"],
+                    ["row", "doc_id", "at", "passage", "shard", "first"],
                 )
 
-    grouped = starts.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
-    return texts.select("doc_id", "text").join(grouped, "doc_id").mapInArrow(of, "doc_id long, at int, passage binary")
+    claims = claims.groupBy("row").agg(F.collect_list(F.struct("start", "shard", "first")).alias("claims"))
+    texts = texts.select("row", "doc_id", "text").join(claims, "row")
+    return texts.mapInArrow(of, "row long, doc_id long, at long, passage binary, shard long, first long")
 
 
 def _match(reference: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
@@ -252,10 +278,10 @@ def _match(reference: pd.DataFrame, probes: pd.DataFrame) -> pd.DataFrame:
         automaton = SuffixAutomaton()
         for doc_id, passage in reference.sort_values(["doc_id", "at"])[["doc_id", "passage"]].itertuples(index=False):
             automaton.add(passage.split(), doc_id)
-        for doc_id, at, passage in probes[["doc_id", "at", "passage"]].itertuples(index=False):
+        for row, doc_id, at, passage in probes[["row", "doc_id", "at", "passage"]].itertuples(index=False):
             ends = automaton.repeated(passage.split(), doc_id, WINDOW)
-            found += [(doc_id, at + a - WINDOW, at + b) for a, b in runs_of(np.array(ends, dtype=np.int64))]
-    return pd.DataFrame(found, columns=["doc_id", "start", "end"]).astype("int64")
+            found += [(row, at + a - WINDOW, at + b) for a, b in runs_of(np.array(ends, dtype=np.int64))]
+    return pd.DataFrame(found, columns=["row", "start", "end"]).astype("int64")
 
 
 def find_repeats(docs: DataFrame) -> Repeats:
@@ -263,47 +289,50 @@ def find_repeats(docs: DataFrame) -> Repeats:
 
     Null and empty texts have no words and lose none.  Of equal texts, the one
     with the smallest id stays and the others lose every word, if they have a
-    whole window.  Rows without a ``doc_id`` are left out.
+    whole window.  Rows without a ``doc_id`` are left out.  Rows with one
+    ``doc_id`` are one document's: they take nothing from each other.
     """
     spark = docs.sparkSession
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = _keyed(docs)
     known = materialize(_profiles(docs))
+    key = ["doc_id", "text_key"]
 
-    copied = known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copied = materialize(copied.where("n > 1").select("digest", "first"))
-    copies = materialize(known.select("doc_id", "digest", "n_words").join(copied, "digest").where("doc_id > first").select("doc_id", "n_words"))
+    copied = known.where(F.col("n_words") >= WINDOW).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copied = materialize(copied.where("first < last").select("digest", "first"))
+    copies = materialize(known.select(*key, "digest", "n_words").join(copied, "digest").where("doc_id > first").select(*key, "n_words").distinct())
 
-    marks = known.select("doc_id", F.xxhash64("digest").alias("text_key"), F.explode("marks").alias("mark"))
-    shared = marks.groupBy("mark").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a < b").select("mark")
-    hits = marks.select("doc_id", "mark").join(materialize(shared), "mark")
-    hits = hits.groupBy("doc_id").agg(F.collect_list("mark").alias("marks")).join(copies, "doc_id", "left_anti")
-    texts = materialize(docs.join(hits, "doc_id"))
+    marks = known.select(*key, F.xxhash64("digest").alias("words_key"), F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b")).where("a < b").select("mark")
+    hits = marks.select(*key, "mark").join(materialize(shared), "mark")
+    hits = hits.groupBy(*key).agg(F.collect_set("mark").alias("marks")).join(copies, key, "left_anti")
+    # the only step that moves whole texts; those without shared marks end here
+    texts = materialize(docs.join(hits, key).withColumn("row", F.monotonically_increasing_id()))
 
     windows = _windows(texts)
-    firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    firsts = materialize(firsts.where("first < last").select("window", "first"))
+    firsts = windows.groupBy("window").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.min_by("start", "doc_id").alias("start")
+    )
+    segment = F.floor(F.col("start") / SEGMENT_WINDOWS).alias("segment")
+    firsts = materialize(firsts.where("owner < last").select("window", "owner", segment))
     shards = firsts.count() // SHARD_WINDOWS + 1
-    shard = F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int").alias("shard")
-    claims = materialize(windows.join(firsts, "window").select("doc_id", "start", "first"))
-
-    reference = materialize(_passages(texts, claims.where("doc_id = first")).withColumn("first", F.col("doc_id")).select("doc_id", "at", "passage", shard))
-    later = claims.where("doc_id > first")
-    probes = _passages(texts, later).join(later.select("doc_id", shard).distinct(), "doc_id")
-    probes = materialize(probes.select("doc_id", "at", "passage", "shard"))
-    parts = probes.groupBy("shard").agg((F.count("*") / SHARD_DOCS).cast("int").alias("last_part"))
-    parts = materialize(parts)
+    shard = F.pmod(F.xxhash64("owner", "segment"), F.lit(shards)).alias("shard")
+    claims = windows.join(firsts, "window").select("row", "start", shard, (F.col("doc_id") == F.col("owner")).cast("int").alias("first"))
+    passages = materialize(_passages(texts, claims))
+
+    reference, probes = passages.where("first = 1").drop("row", "first"), passages.where("first = 0").drop("first").toDF("row", "doc_id", "at", "passage", "shard")
+    parts = materialize(probes.groupBy("shard").agg((F.count("*") / SHARD_PASSAGES).cast("int").alias("last_part")))
     reference = reference.join(parts, "shard").select("*", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
-    probes = probes.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("last_part") + 1).cast("int"))
+    probes = probes.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("row", "at"), F.col("last_part") + 1).cast("int"))
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    key = ["shard", "part"]
+    group = ["shard", "part"]
     matched = (
-        reference.drop("last_part").repartition(tasks, *key).groupBy(*key)
-        .cogroup(probes.drop("last_part").repartition(tasks, *key).groupBy(*key))
-        .applyInPandas(_match, "doc_id long, start long, end long")
+        reference.drop("last_part").repartition(tasks, *group).groupBy(*group)
+        .cogroup(probes.drop("last_part").repartition(tasks, *group).groupBy(*group))
+        .applyInPandas(_match, "row long, start long, end long")
     )
-    spans = matched.union(copies.select("doc_id", F.lit(0).cast("long"), "n_words"))
-    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return Repeats(known.select("doc_id", "n_words", "digest"), materialize(spans))
+    spans = materialize(matched.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    cut = texts.select("row", *key, "text").join(spans, "row").drop("row")
+    return Repeats(known.select(*key, "n_words", "digest"), copies, cut)
 
 
 def _kept(words: list, spans: pa.ListScalar) -> np.ndarray:
@@ -315,7 +344,7 @@ def _kept(words: list, spans: pa.ListScalar) -> np.ndarray:
 
 
 def kept_digests(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_removed, kept_sha256)``: what stays of each document.
+    """``(doc_id, n_words, n_removed, kept_sha256)``: what stays of each row's text.
 
     ``kept_sha256`` is the lower-case SHA-256 of the kept words, joined by one space.
     """
@@ -329,13 +358,14 @@ def kept_digests(docs: DataFrame) -> DataFrame:
                 removed.append(len(words) - int(kept.sum()))
                 digests.append(hashlib.sha256(b" ".join([words[i] for i in np.flatnonzero(kept)])).hexdigest())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(removed, pa.int64()), pa.array(digests)], ["doc_id", "n_removed", "kept_sha256"]
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(removed, pa.int64()), pa.array(digests)],
+                ["doc_id", "text_key", "n_removed", "kept_sha256"],
             )
 
     found = find_repeats(docs)
-    cut = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(found.spans, "doc_id")
-    cut = materialize(cut.mapInArrow(of, "doc_id long, n_removed long, kept_sha256 string").distinct())
-    return found.profiles.join(cut, "doc_id", "left").select(
+    cut = found.cut.mapInArrow(of, "doc_id long, text_key long, n_removed long, kept_sha256 string").distinct()
+    emptied = found.copies.select("doc_id", "text_key", "n_words", F.sha2(F.lit("").cast("binary"), 256))
+    return found.profiles.join(materialize(cut.union(emptied)), ["doc_id", "text_key"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("kept_sha256", "digest").alias("kept_sha256"),
     )
@@ -361,11 +391,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         parts.append(text[at:upto])
                     at = upto
                 out.append(b"".join(parts).strip())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary()).cast(pa.string())], ["doc_id", "cut_text"])
-
-    spans = find_repeats(docs).spans
-    cut = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id")
-    cut = materialize(cut.mapInArrow(of, "doc_id long, cut_text string").distinct()).withColumnRenamed("doc_id", "cut_id")
-    text = F.coalesce("cut_text", "text")
-    changed = {"text": text} | ({"n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.char_length(text))} if "n_chars" in docs.columns else {})
-    return docs.join(cut, F.col("doc_id") == F.col("cut_id"), "left").withColumns(changed).select(*docs.columns)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(out, pa.binary()).cast(pa.string())], ["doc_id", "text_key", "kept"]
+            )
+
+    found = find_repeats(docs)
+    cut = found.cut.mapInArrow(of, "doc_id long, text_key long, kept string").distinct()
+    cut = materialize(cut.union(found.copies.select("doc_id", "text_key", F.lit(""))))
+    # the row travels as one value, so its columns cannot clash with those of the join
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).alias("text_key"), F.struct(*docs.columns).alias("row"))
+    changed = {"text": F.coalesce("kept", "row.text"), "n_chars": F.when(F.col("kept").isNull(), F.col("row.n_chars")).otherwise(F.char_length("kept")) if "n_chars" in docs.columns else None}
+    return rows.join(cut, ["doc_id", "text_key"], "left").select(
+        *[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+    )

@@ -89,6 +89,28 @@ def test_repeated_windows_are_removed(docs, texts):
     assert repeated_spans.kept_digests(_empty(docs)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_texts(spark):
+    rng = random.Random(5)
+    early, late = _text(rng, 70), _text(rng, 80)
+    # made-up rows: document 2 comes with two texts, one of them twice; an extra column is named like an inner one
+    rows = [(1, early, 0), (2, f"{early} end", 1), (2, late, 2), (2, late, 3), (3, f"new {late}", 4), (None, early, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in repeated_spans.kept_digests(docs).collect())
+    assert got == [(1, 70, 0), (2, 71, 70), (2, 80, 0), (2, 80, 0), (3, 81, 80)]
+    cut = {r.row: r.text for r in repeated_spans.without_repeats(docs).collect()}
+    assert cut == {0: early, 1: "end", 2: late, 3: late, 4: "new", 5: early}
+
+
+def test_a_long_repeated_text_is_shared_among_automata(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SEGMENT_WINDOWS", 40)
+    monkeypatch.setattr(repeated_spans, "SHARD_WINDOWS", 60)
+    rng = random.Random(6)
+    long = _text(rng, 600)
+    docs = spark.createDataFrame([(1, long), (2, f"a {long} b"), (3, f"c {long}")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in repeated_spans.kept_digests(docs).collect()}
+    assert got == {1: (600, 0), 2: (602, 600), 3: (601, 600)}
+
+
 def test_packing_holds_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
