@@ -3,8 +3,9 @@ and Melville, 2018), for display.
 
 The graph and the layout run as Spark jobs:
 
-* the k nearest neighbours of every point, from the pairwise distances
-  (a window per point),
+* the k nearest neighbours of every point, found block against block with
+  NumPy: a pair of blocks gives k candidates a point, and the best k of all
+  blocks stay,
 * fuzzy memberships exp(-(d - rho) / sigma) with sigma found per point by
   bisection over its k neighbour distances (vectorised with NumPy inside
   ``mapInPandas``), symmetrised as a + b - ab,
@@ -21,13 +22,15 @@ equality with another implementation.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamrank.functions.columns import hash_uniform
-from roamrank.operators.density import pair_distances
+from roamrank.operators.bandit import ordinal_positions
 from roamrank.session import materialize
 
 N_NEIGHBORS = 12
@@ -36,6 +39,8 @@ EPOCHS = 40
 NEGATIVE_SAMPLES = 5
 SEED = 42
 GRAD_CLIP = 4.0
+# Points in one block of the neighbour search.
+BLOCK_POINTS = 2_000
 
 
 def curve_parameters(min_dist: float = MIN_DIST, spread: float = 1.0) -> tuple[float, float]:
@@ -50,9 +55,33 @@ def curve_parameters(min_dist: float = MIN_DIST, spread: float = 1.0) -> tuple[f
     return float(a_grid[i, 0, 0]), float(b_grid[0, j, 0])
 
 
-def nearest_neighbours(dist: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
-    w = Window.partitionBy("a").orderBy("d", "b")
-    return dist.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k).drop("r")
+def _block_neighbours(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    for pairs in batches:
+        for codes, x, o_codes, o_x in pairs[["codes", "x", "o_codes", "o_x"]].itertuples(index=False):
+            codes, o_codes = np.array(codes, dtype=object), np.array(o_codes, dtype=object)
+            by_code = np.argsort(o_codes)
+            o_codes, others = o_codes[by_code], np.stack(o_x)[by_code]
+            for code, at in zip(codes, x):
+                d = np.sqrt(((others - at) ** 2).sum(1))
+                d[o_codes == code] = np.inf
+                best = np.argsort(d, kind="stable")[:k]
+                best = best[np.isfinite(d[best])]
+                yield pd.DataFrame({"a": code, "b": o_codes[best], "d": d[best]})
+
+
+def nearest_neighbours(points: DataFrame, k: int = N_NEIGHBORS) -> DataFrame:
+    """``(a, b, d)``: the k nearest other points b of every point a; ties go to the smaller code."""
+    x = F.array(*[F.col(c).cast("double") for c in points.columns if c != "area_code"])
+    n_blocks = points.count() // BLOCK_POINTS + 1
+    block = F.pmod(F.xxhash64("area_code"), F.lit(n_blocks)).alias("block")
+    rows = points.select(block, F.struct("area_code", x.alias("x")).alias("p")).groupBy("block").agg(F.collect_list("p").alias("p"))
+    blocks = materialize(rows.select("block", F.col("p.area_code").alias("codes"), F.col("p.x").alias("x")))
+    others = blocks.toDF("o_block", "o_codes", "o_x")
+    met = blocks.withColumn("o_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+    found = met.join(others, "o_block").mapInPandas(lambda batches: _block_neighbours(batches, k), "a string, b string, d double")
+    # Spark keeps each task's best k before the shuffle
+    best = F.row_number().over(Window.partitionBy("a").orderBy("d", "b"))
+    return found.withColumn("r", best).where(F.col("r") <= k).drop("r")
 
 
 def _bandwidths(batches, k):
@@ -125,9 +154,8 @@ def layout(edges: DataFrame, start: DataFrame, epochs: int = EPOCHS, seed: int =
     """Synchronous layout epochs over the edge table; returns (area_code, x, y)."""
     a, b = curve_parameters()
     coords = materialize(start)
-    index = materialize(
-        coords.select("area_code", (F.row_number().over(Window.orderBy("area_code")) - 1).alias("idx"))
-    )
+    shuffled = coords.select("area_code", F.xxhash64("area_code").alias("place"))
+    index = materialize(ordinal_positions(shuffled, "place").select("area_code", F.col("position").alias("idx")))
     n = index.count()
     for epoch in range(epochs):
         lr = 1.0 - epoch / epochs
@@ -163,6 +191,6 @@ def layout(edges: DataFrame, start: DataFrame, epochs: int = EPOCHS, seed: int =
 def embed_2d(points: DataFrame, k: int = N_NEIGHBORS, epochs: int = EPOCHS) -> DataFrame:
     """(area_code, x, y) for every point."""
     points = materialize(points)
-    knn = materialize(nearest_neighbours(pair_distances(points), k))
+    knn = materialize(nearest_neighbours(points, k))
     edges = materialize(memberships(knn, k))
     return layout(edges, initial_layout(points), epochs)

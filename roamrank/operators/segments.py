@@ -242,19 +242,6 @@ def silhouette_sampled(points: DataFrame, assignment: DataFrame, size: int = SIL
     return counts.crossJoin(s).select("k", "n", "silhouette")
 
 
-def kmeans_sweep(points: DataFrame, k_min: int = 4, k_max: int = 12, seed: int = 42) -> DataFrame:
-    """Per k in the range: inertia and silhouette of a converged k-means partition."""
-    points = materialize(points)
-    rows = None
-    for k in range(k_min, k_max + 1):
-        assigned = materialize(kmeans_assign(points, k, seed))
-        sil = silhouette(points, assigned).select("silhouette")
-        inertia = assigned.agg(F.first("inertia").alias("inertia"))
-        row = inertia.crossJoin(sil).select(F.lit(k).alias("k"), "inertia", "silhouette")
-        rows = row if rows is None else rows.unionByName(row)
-    return materialize(rows)
-
-
 def select_k(sweep: DataFrame) -> DataFrame:
     """The sweep with ``chosen`` on the best silhouette (lowest k on ties)."""
     w = Window.orderBy(F.col("silhouette").desc(), F.col("k"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.operators import prepare
+from roamrank.operators import segment_sizes as SZ
 from roamrank.operators import segments as SG
 from roamrank.operators import stats as ST
 from roamrank.operators.resolve import lookup_areas
@@ -21,7 +22,7 @@ from roamrank.session import materialize
 from roamrank.sources.tables import Tables
 
 FEATURE_COLUMNS = ["area_code", *spec.FEATURES, "name"]
-K_RANGE = (4, 12)
+K_RANGE = range(4, 13)
 DEFAULT_K = 5
 
 
@@ -128,20 +129,26 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
     return SG.kmeans_assign(_points(Tables(spark, folder)), DEFAULT_K)
 
 
+def _partitions(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The k-means partitions of the areas for every k of the range, and what each is worth."""
+    points = materialize(_points(t))
+    found = materialize(SZ.partitions(points, K_RANGE))
+    return found, materialize(SZ.sweep(points, found))
+
+
 def kmeans_select_k(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia and silhouette for k = 4..12, the best silhouette marked as chosen."""
-    return SG.select_k(SG.kmeans_sweep(_points(Tables(spark, folder)), *K_RANGE))
+    return SG.select_k(_partitions(Tables(spark, folder))[1])
 
 
 def elbow_k(spark: SparkSession, folder: str) -> DataFrame:
     """The elbow k of the inertia curve beside the silhouette-chosen k."""
-    return SG.elbow_k(SG.kmeans_sweep(_points(Tables(spark, folder)), *K_RANGE))
+    return SG.elbow_k(_partitions(Tables(spark, folder))[1])
 
 
 def _best_partition(t: Tables) -> DataFrame:
-    points = _points(t)
-    chosen = SG.select_k(SG.kmeans_sweep(points, *K_RANGE)).filter("chosen").first()["k"]
-    return materialize(SG.kmeans_assign(points, int(chosen)))
+    found, worth = _partitions(t)
+    return materialize(found.join(SG.select_k(worth).where("chosen").select("k"), "k", "left_semi").select("area_code", "cluster"))
 
 
 def label_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,14 +166,6 @@ def segment_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return _features(t).select("area_code", "name").join(labels, "area_code")
 
 
-def density_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """HDBSCAN segments (min cluster size 4, min samples 2) of the standardized areas; noise is -1."""
-    from roamrank.operators.density import MIN_CLUSTER_SIZE, MIN_SAMPLES
-    from roamrank.operators.density import density_segments as hdbscan
-
-    return hdbscan(_points(Tables(spark, folder)), MIN_CLUSTER_SIZE, MIN_SAMPLES)
-
-
 def embed_2d(spark: SparkSession, folder: str) -> DataFrame:
     """Display coordinates of the standardized areas from a 12-neighbour graph embedding."""
     from roamrank.operators.embedding import embed_2d as embed
