@@ -1,16 +1,23 @@
 """Keep each arm's LinUCB sums current from a stream of feedback events.
 
 The sums are additive, so the stream needs no watermark: a late event adds
-to its arm like any other.  Redelivered events (same ``step``) are dropped by
-streaming de-duplication, whose state and the running aggregate live in the
-checkpoint, so a restarted query continues where it stopped.  After every
+to its arm like any other.  Redelivered events (same ``step``) are dropped: the
+steps seen so far are kept as unbroken ranges, a list for each ``STEP_SPAN``
+steps, so the state stays small however long the log is.  It and the running
+aggregate live in the checkpoint, so a restarted query continues where it
+stopped.  After every
 micro-batch the full arm state (eight rows) is published as a table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roamrank.operators import bandit as B
 from roamrank.session import keep_state_on_disk
@@ -18,6 +25,8 @@ from roamrank.sources.tables import SCHEMAS, stream_table
 from roamrank.streaming.batches import begin_table, newest_batch, publish_batch
 
 STATE_COLUMNS = ["arm", "name", "n", "a_matrix", "b_vector"]
+# Steps whose ranges share one state; each span is one task's work within a batch.
+STEP_SPAN = 10_000
 
 
 def feedback_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -25,13 +34,47 @@ def feedback_stream(spark: SparkSession, path: str) -> DataFrame:
     return stream_table(spark, path, "feedback")
 
 
+def add_steps(firsts: np.ndarray, lasts: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The new ones among different ``steps``, and the ranges (first and last step, ascending) with them added."""
+    at = np.searchsorted(firsts, steps, side="right") - 1
+    seen = np.zeros(len(steps), dtype=bool)
+    seen[at >= 0] = steps[at >= 0] <= lasts[at[at >= 0]]
+    new = steps[~seen]
+    firsts, lasts = np.concatenate([firsts, new]), np.concatenate([lasts, new])
+    order = np.argsort(firsts)
+    firsts, lasts = firsts[order], lasts[order]
+    apart = firsts[1:] - lasts[:-1] > 1
+    return new, firsts[np.r_[True, apart][: len(firsts)]], lasts[np.r_[apart, True][: len(lasts)]]
+
+
+def _first_deliveries(span: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Events of one span of steps that no earlier delivery had."""
+    firsts, lasts = (np.array(v, dtype=np.int64) for v in (state.get if state.exists else ([], [])))
+    for events in batches:
+        events = events.drop_duplicates("step")
+        new, firsts, lasts = add_steps(firsts, lasts, events["step"].to_numpy(dtype=np.int64))
+        yield events[events["step"].isin(new)].drop(columns=["step", "span"])
+    state.update((firsts.tolist(), lasts.tolist()))
+
+
 def arm_sums_stream(events: DataFrame, arms: DataFrame) -> DataFrame:
-    """Streaming per-arm LinUCB sums of unique, usable events."""
-    unique = events.dropDuplicates(["step"])
-    usable = unique.join(F.broadcast(arms.select("arm")), "arm", "left_semi").filter(
+    """Streaming per-arm LinUCB sums of unique, usable events; events without a ``step`` count as one."""
+    usable = events.join(F.broadcast(arms.select("arm")), "arm", "left_semi").filter(
         F.col("reward").isNotNull() & (F.size("context") == B.D)
     )
-    return usable.groupBy("arm").agg(*B.sum_columns())
+    step = F.coalesce("step", F.lit(-(2**63)))
+    context = [f"x_{i}" for i in range(B.D)]
+    flat = usable.select(
+        step.alias("step"), F.floor(step / STEP_SPAN).alias("span"), "arm", "reward", *[F.col("context")[i].alias(x) for i, x in enumerate(context)]
+    )
+    unique = flat.groupBy("span").applyInPandasWithState(
+        _first_deliveries,
+        "arm int, reward double, " + ", ".join(f"{x} double" for x in context),
+        "firsts array<long>, lasts array<long>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return unique.select("arm", "reward", F.array(*context).alias("context")).groupBy("arm").agg(*B.sum_columns())
 
 
 def run_arm_state(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from roamrank.streaming.batches import newest_batch, publish_batch
 from roamrank.operators import bandit as B
 from roamrank.plans import recommend as R
-from roamrank.sources.tables import Tables
+from roamrank.sources.tables import SCHEMAS, Tables
 from roamrank.streaming import feedback_reports as FR
 from roamrank.streaming import feedback_state as FS
 from roamrank.streaming import profile_stream as PS
@@ -102,3 +103,27 @@ def test_readers_keep_the_last_complete_batch(spark, scratch):
     # what a crash in the middle of the next write leaves behind
     os.makedirs(f"{table}/batch_id=1/_temporary/0")
     assert newest_batch(spark, table).count() == 3
+
+
+def test_unbroken_steps_are_one_range():
+    none = np.zeros(0, dtype=np.int64)
+    new, firsts, lasts = FS.add_steps(none, none, np.array([5, 3, 4, 9]))
+    assert (sorted(new), firsts.tolist(), lasts.tolist()) == ([3, 4, 5, 9], [3, 9], [5, 9])
+    new, firsts, lasts = FS.add_steps(firsts, lasts, np.array([9, 7, 4, 6, 8, 1]))
+    assert (sorted(new), firsts.tolist(), lasts.tolist()) == ([1, 6, 7, 8], [1, 3], [1, 9])
+    new, firsts, lasts = FS.add_steps(firsts, lasts, none)
+    assert (len(new), firsts.tolist(), lasts.tolist()) == (0, [1, 3], [1, 9])
+    assert [len(v) for v in FS.add_steps(none, none, none)] == [0, 0, 0]
+
+
+def test_redelivered_events_count_once_in_the_arm_state(spark, scratch):
+    arms = spark.createDataFrame([(0, "a"), (1, "b")], "arm int, name string")
+    folder = os.path.join(scratch, "redelivered")
+    # made-up events; the second file delivers half of the first again
+    for steps in (range(0, 40), range(20, 60)):
+        rows = [(s, None, 1, s % 3, [float(s % 5)] * B.D if s % 7 else None, 1.0 if s % 11 else None, 0.0) for s in steps]
+        spark.createDataFrame(rows, SCHEMAS["feedback"]).coalesce(1).write.mode("append").parquet(folder)
+        FS.run_arm_state(spark, folder, arms, f"{scratch}/ck-redelivered", f"{scratch}/redelivered-state")
+    got = {r.arm: (r.n, r.b_vector[0]) for r in FS.arm_state(spark, f"{scratch}/redelivered-state").collect()}
+    used = [s for s in range(60) if s % 7 and s % 11]
+    assert got == {a: (sum(s % 3 == a for s in used), pytest.approx(sum(s % 5 for s in used if s % 3 == a))) for a in (0, 1)}
