@@ -96,7 +96,9 @@ def run_arm_state(
     begin_table(B.sums_to_arrays(B.arm_sums(no_events), arms).select(*STATE_COLUMNS), table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(B.sums_to_arrays(batch, arms).select(*STATE_COLUMNS), table, batch_id)
+        # A broadcast reads every partition of the sums; another join may skip those without an arm,
+        # and their state would then not be saved.
+        publish_batch(B.sums_to_arrays(F.broadcast(batch), arms).select(*STATE_COLUMNS), table, batch_id)
 
     writer = (
         arm_sums_stream(feedback_stream(spark, source), arms)

@@ -127,3 +127,18 @@ def test_redelivered_events_count_once_in_the_arm_state(spark, scratch):
     got = {r.arm: (r.n, r.b_vector[0]) for r in FS.arm_state(spark, f"{scratch}/redelivered-state").collect()}
     used = [s for s in range(60) if s % 7 and s % 11]
     assert got == {a: (sum(s % 3 == a for s in used), pytest.approx(sum(s % 5 for s in used if s % 3 == a))) for a in (0, 1)}
+
+
+def test_arm_state_is_saved_with_more_partitions_than_arms(spark, small, scratch):
+    # without the broadcast of small tables, a join may leave partitions of the sums unread
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        arms = Tables(spark, small).policy_arms
+        FS.run_arm_state(spark, f"{small}/feedback.parquet", arms, f"{scratch}/checkpoint", f"{scratch}/state")
+        assert FS.arm_state(spark, f"{scratch}/state").agg({"n": "sum"}).first()[0] > 0
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
