@@ -49,8 +49,7 @@ def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def diversity_at_k(spark: SparkSession, folder: str) -> DataFrame:
     """Mean pairwise cosine distance within every accepted profile's top-10 list."""
     inputs = R.ranking_inputs(Tables(spark, folder))
-    top = R.recommend_keys(inputs).select("profile_id", "rank", "area_code")
-    return EV.diversity_at_k(top, inputs.features)
+    return R.list_diversity(inputs)
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
