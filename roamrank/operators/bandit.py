@@ -184,25 +184,33 @@ def replay_policy(
     of batches grows with the logarithm of the steps.  ``growth`` 0 trains step
     by step.
     """
-    rewards = materialize(rewards.select("profile_id", "arm", "reward"))
-    contexts = materialize(contexts.select("step", "profile_id", "context"))
-    baseline = rewards.where("arm = 0").select("profile_id", F.col("reward").alias("baseline"))
+    by_arm = F.map_from_entries(F.collect_list(F.struct("arm", "reward"))).alias("rewards")
+    steps = materialize(contexts.select("step", "profile_id", "context").join(rewards.groupBy("profile_id").agg(by_arm), "profile_id"))
     history, begin = None, 0
-    sums = arm_sums(contexts.limit(0).select(F.lit(0).alias("arm"), "context", F.lit(0.0).alias("reward")))
-    for number, end in enumerate(batch_ends(contexts.count(), growth)):
-        model = materialize(fit_model(sums_to_arrays(sums, arms)))
-        batch = contexts.where((F.col("step") >= begin) & (F.col("step") < end))
-        chosen = choose_arm(arm_scores(batch, model, alpha), "ucb")
-        told = batch.join(chosen, "profile_id").join(rewards, ["profile_id", "arm"]).join(baseline, "profile_id")
-        told = materialize(told.withColumn("batch", F.lit(number)))
-        both = arm_sums(told) if history is None else sums.unionByName(arm_sums(told))
+    sums = arm_sums(steps.limit(0).select(F.lit(0).alias("arm"), "context", F.lit(0.0).alias("reward")))
+    last = steps.agg(F.max("step")).first()[0]
+    for number, end in enumerate(batch_ends(0 if last is None else last + 1, growth)):
+        model = fit_model(sums_to_arrays(sums, arms))
+        batch = steps.where((F.col("step") >= begin) & (F.col("step") < end))
+        chosen = choose_arm(arm_scores(batch, model, alpha, "step"), "ucb", "step")
+        told = batch.join(chosen, "step").select(
+            "step",
+            F.lit(number).alias("batch"),
+            "profile_id",
+            "arm",
+            "ucb",
+            F.col("rewards")[F.col("arm")].alias("reward"),
+            F.col("rewards")[0].alias("baseline"),
+            "context",
+        )
+        told = materialize(told.where("reward is not null and baseline is not null"))
+        both = sums.unionByName(arm_sums(told))
         sums = materialize(both.groupBy("arm").agg(*[F.sum(c).alias(c) for c in both.columns if c != "arm"]))
         history = told if history is None else history.unionByName(told)
         begin = end
-    columns = ["step", "batch", "profile_id", "arm", "ucb", "reward", "baseline"]
     if history is None:
-        return contexts.selectExpr("step", "0 as batch", "profile_id", "0 as arm", "0D as ucb", "0D as reward", "0D as baseline")
-    return history.select(*columns)
+        return steps.selectExpr("step", "0 as batch", "profile_id", "0 as arm", "0D as ucb", "0D as reward", "0D as baseline")
+    return history.drop("context")
 
 
 def daily_models(events: DataFrame, arms: DataFrame) -> DataFrame:
