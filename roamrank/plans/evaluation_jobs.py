@@ -55,7 +55,7 @@ def diversity_at_k(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the catalogue that appears in at least one top-10 list."""
     inputs = R.ranking_inputs(Tables(spark, folder))
-    return EV.catalog_coverage(R.recommend_keys(inputs).select("area_code"), inputs.features)
+    return EV.catalog_coverage(R.best_areas(inputs), inputs.features)
 
 
 def rank_histogram(spark: SparkSession, folder: str) -> DataFrame:
