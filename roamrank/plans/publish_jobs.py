@@ -66,7 +66,7 @@ def publish_recommendations(spark: SparkSession, folder: str, out: str | None =
     inputs = R.ranking_inputs(Tables(spark, folder))
     out = out or run_folder(spark, "recommendations")
     version = sinks.new_version(out)
-    sinks.parquet_sink(R.recommend(inputs).select(*R.RANKING_COLUMNS), f"{version}/ranked_lists")
+    sinks.parquet_sink(R.named_lists(inputs), f"{version}/ranked_lists")
     sinks.parquet_sink(P.rejected_profiles(inputs.current), f"{version}/rejected_profiles")
     sinks.parquet_sink(S.profiles_without_candidates(inputs.accepted, inputs.catalogue), f"{version}/profiles_without_candidates")
     sinks.announce(spark, out, version)
