@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roamrank import spec
 from roamrank.functions.columns import hash_uniform, min_budget_for_cost, round_half_even, strip_space
-from roamrank.operators import scoring
 
 SEGMENTS = ["clean", "noisy", "passport"]
 PROFILE_FIELDS = [
@@ -391,30 +390,14 @@ def sample_profiles(
     )
 
 
-def without_each_feature(spark: SparkSession) -> DataFrame:
-    """Weight templates that each leave out one scored feature, and one, ``none``, that leaves out nothing."""
-    rows = [(0, "none", [])] + [(i + 1, f, [(f, 0.0)]) for i, f in enumerate(spec.SCORING_FEATURES)]
-    return spark.createDataFrame(rows, "arm int, name string, multipliers array<struct<feature string, factor double>>")
-
-
-def score_without(removed: str = "removed") -> Column:
-    """The rounded score of a pair as if the catalogue lacked the feature that ``removed`` names.
-
-    The profile's weights must be 0 for that feature, which takes it out of the
-    cosine; a passport term that reads it is 0.
-    """
-    known = {f"r_{f}": F.when(F.col(removed) != f, F.col(f"r_{f}")) for f in scoring.PASSPORT_FEATURES}
-    return scoring.total_score(known)
-
-
 def feature_ablation(variants: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Mean NDCG and hit rate of each variant's ``(removed, rank)`` rows, and what is lost against ``none``."""
+    """For each of ``variants`` (column ``removed``), mean NDCG and hit rate of its ``(removed, rank)`` rows, and what is lost against ``none``."""
     means = ranks.groupBy("removed").agg(
         F.count("*").alias("n"),
         F.avg(ndcg_value(F.col("rank"))).alias("ndcg"),
         F.avg(F.col("rank").isNotNull().cast("double")).alias("hit_rate"),
     )
-    every = variants.select(F.col("name").alias("removed")).join(means, "removed", "left")
+    every = variants.join(means, "removed", "left")
     whole = means.where("removed = 'none'").agg(F.max("ndcg").alias("whole"))
     return every.crossJoin(whole).select(
         F.col("removed").alias("feature"), F.coalesce("n", F.lit(0)).alias("n"), "ndcg", "hit_rate", (F.col("whole") - F.col("ndcg")).alias("ndcg_loss")

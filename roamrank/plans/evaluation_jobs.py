@@ -8,6 +8,7 @@ rest before the profiles × areas product.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from roamrank import spec
 from roamrank.operators import evaluation as EV
 from roamrank.operators import scoring as S
+from roamrank.operators.pair_scores import places, scored_blocks
 from roamrank.plans import recommend as R
 from roamrank.session import materialize
 from roamrank.sources import sinks
@@ -34,7 +36,7 @@ class Evaluation:
 def evaluation(t: Tables) -> Evaluation:
     inputs = R.ranking_inputs(t)
     labels = materialize(EV.labelled_profiles(t.profile_targets, inputs.accepted, inputs.features))
-    top = materialize(R.recommend_keys(inputs, R.labelled_accepted(inputs, labels)).select("profile_id", "rank", "area_code"))
+    top = materialize(R.best_areas(inputs, materialize(R.labelled_accepted(inputs, labels))))
     ndcg = EV.ndcg_at_k(labels, top)
     diversity = EV.diversity_at_k(top, inputs.features)
     results = EV.per_profile_results(ndcg, diversity)
@@ -79,12 +81,16 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     inputs = R.ranking_inputs(t)
     labels = EV.labelled_profiles(t.profile_targets, inputs.accepted, inputs.features).select("profile_id", "target")
-    variants = EV.without_each_feature(spark)
-    weighted = S.with_arm_weights(inputs.accepted.join(labels, "profile_id"), variants).withColumnRenamed("name", "removed")
-    asked = materialize(S.with_cosine_terms(weighted, weight_prefix="aw_"))
-    free = F.col("removed") == "cost_of_living_index"
-    ranks = S.target_ranks(asked, inputs.catalogue, EV.score_without(), ["profile_id", "target", "removed"], free)
-    return EV.feature_ablation(variants, ranks)
+    asked = materialize(inputs.accepted.join(labels, "profile_id"))
+    variants = ["none", *spec.SCORING_FEATURES]
+    found = []
+    for removed in variants:
+        catalogue = S.scoring_catalogue(inputs.features.drop(removed), t.area_lookup)
+        scored = [f for f in spec.SCORING_FEATURES if f != removed]
+        ranks = scored_blocks(asked, catalogue, places("target"), "rank int", ("profile_id", "target"), scored)
+        found.append(ranks.select(F.lit(removed).alias("removed"), "rank"))
+    names = spark.createDataFrame([(v,) for v in variants], "removed string")
+    return EV.feature_ablation(names, materialize(reduce(DataFrame.union, found)))
 
 
 def evaluate_recommender(spark: SparkSession, folder: str) -> DataFrame:
