@@ -135,12 +135,9 @@ def cosine_column(features: Sequence[str] = spec.SCORING_FEATURES) -> Column:
     return F.when((F.col("norm_u") == 0) | (norm_x == 0), F.lit(0.0)).otherwise(num / (F.col("norm_u") * norm_x))
 
 
-def bonus_columns(values: dict[str, Column] | None = None) -> dict[str, Column]:
-    """Climate, language and passport terms of a pair (raw, unrounded).
-
-    ``values`` may stand for the columns ``r_<feature>`` of an area.
-    """
-    r = {f"r_{f}": F.col(f"r_{f}") for f in PASSPORT_FEATURES} | (values or {})
+def bonus_columns() -> dict[str, Column]:
+    """Climate, language and passport terms of a pair (raw, unrounded)."""
+    r = {f"r_{f}": F.col(f"r_{f}") for f in PASSPORT_FEATURES}
     ru = F.col("user_is_russian")
     visa_free = r["r_ru_visa_free"]
     visa = F.when(visa_free > 0.5, F.lit(spec.RU_VISA_FREE_BONUS)).otherwise(F.lit(0.0)) + F.when(
@@ -163,14 +160,6 @@ def bonus_columns(values: dict[str, Column] | None = None) -> dict[str, Column]:
     }
 
 
-def total_score(values: dict[str, Column] | None = None) -> Column:
-    """The rounded score of a pair in no favoured segment; ``values`` as in ``bonus_columns``."""
-    total = cosine_column() + F.lit(0.0)
-    for bonus in bonus_columns(values).values():
-        total = total + bonus
-    return round_half_even(total, 4)
-
-
 def score_pairs(pairs: DataFrame, cluster_bonus: Column | None = None, features: Sequence[str] = spec.SCORING_FEATURES) -> DataFrame:
     """Add the raw components, the rounded ``score`` and rounded components to candidate pairs."""
     raw = {"base_sim": cosine_column(features)}
@@ -191,37 +180,6 @@ def top_n(scored: DataFrame, n: int = spec.TOP_N, keys=("profile_id",), score: s
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
-def target_ranks(
-    asked: DataFrame, catalogue: DataFrame, score: Column, keys: Sequence[str], free: Column | None = None, n: int = spec.TOP_N
-) -> DataFrame:
-    """``keys`` and ``rank``: the place of each row's ``target`` in its list of the ``n`` best areas; null if not listed.
-
-    A row of ``asked`` holds what ``score`` needs of a profile, the profile's
-    ``tier``, and an area of the catalogue as ``target``; ``keys`` tell its rows
-    apart.  The rank is one more than the number of affordable areas that beat
-    the target, ties going to the smaller code, so nothing is sorted and each
-    list is counted where its rows are.  Where ``free`` is true, every area is
-    affordable.
-    """
-    free = F.lit(False) if free is None else free
-    areas = catalogue.drop("name").withColumnRenamed("tier_min", "afford_from")
-    affordable = F.coalesce(F.col("tier") >= F.col("afford_from"), F.lit(False)) | free
-    own = asked.join(areas.withColumnRenamed("area_code", "target"), "target").select(
-        *asked.columns, score.alias("target_score"), affordable.alias("target_affordable")
-    )
-    tiers = F.explode(F.sequence(F.lit(0), F.lit(len(spec.BUDGET_TIERS) - 1)))
-    pairs = own.join(areas.withColumn("tier", tiers), "tier").where(affordable | ~F.col("target_affordable")).withColumn("score", score)
-    ahead = (F.col("score") > F.col("target_score")) | ((F.col("score") == F.col("target_score")) & (F.col("area_code") < F.col("target")))
-    counted = pairs.groupBy(*keys).agg(F.count_if(ahead).alias("ahead"), F.max("target_affordable").alias("listed"))
-    return counted.select(*keys, F.when(F.col("listed") & (F.col("ahead") < n), (F.col("ahead") + 1).cast("int")).alias("rank"))
-
-
-def competition_rank(scored: DataFrame) -> DataFrame:
-    """1 + the number of the profile's candidates with a strictly higher score."""
-    w = Window.partitionBy("profile_id").orderBy(F.col("score").desc())
-    return scored.withColumn("rank", F.rank().over(w))
-
-
 def arm_factors(arms: DataFrame) -> DataFrame:
     """Per arm: one factor column ``f_<feature>`` (1 when the template does not list it)."""
     def listed(feature: str) -> Column:

@@ -14,6 +14,7 @@ from roamrank.operators import bandit as B
 from roamrank.operators import evaluation as EV
 from roamrank.operators import profiles as P
 from roamrank.operators import scoring as S
+from roamrank.operators.pair_scores import places, scored_blocks
 from roamrank.plans import recommend as R
 from roamrank.plans.evaluation_jobs import training_draws
 from roamrank.session import materialize
@@ -29,9 +30,10 @@ def _labelled(t: Tables, inputs: R.RankingInputs) -> DataFrame:
 
 def rewards_for(inputs: R.RankingInputs, labels: DataFrame, accepted: DataFrame, arms: DataFrame) -> DataFrame:
     """NDCG@10 of each label's target under every arm's weights."""
-    armed = S.with_cosine_terms(S.with_arm_weights(accepted, arms), weight_prefix="aw_")
-    asked = materialize(armed.join(labels.select("profile_id", "target").distinct(), "profile_id"))
-    return B.arm_rewards(labels, S.target_ranks(asked, inputs.catalogue, S.cosine_column(), ["profile_id", "target", "arm"]))
+    asked = materialize(accepted.join(labels.select("profile_id", "target").distinct(), "profile_id"))
+    keys = ("profile_id", "target", "arm")
+    ranks = scored_blocks(S.with_arm_weights(asked, arms), inputs.catalogue, places("target", "base_sim"), "rank int", keys, weights="aw_")
+    return B.arm_rewards(labels, ranks)
 
 
 def _arm_rewards(t: Tables, inputs: R.RankingInputs) -> DataFrame:
