@@ -40,9 +40,21 @@ MODEL_SCHEMA = StructType(
 )
 
 
-def unique_events(feedback: DataFrame) -> DataFrame:
-    """Feedback with redelivered events (rows equal in ``step``) counted once."""
-    return feedback.dropDuplicates(["step"])
+# Events among which one task looks for repeats.
+EVENTS_PER_TASK = 1_000_000
+
+
+def unique_events(feedback: DataFrame, total: int | None = None) -> DataFrame:
+    """Feedback with redelivered events (rows equal in ``step``) counted once.
+
+    Hardly any event repeats within a split of the input, so a task that looks
+    for repeats there holds the whole split in memory.  Events are therefore
+    dealt out by step first, in parts whose size doesn't grow with the table.
+    ``total`` is the number of events or more, if known.
+    """
+    total = feedback.count() if total is None else total
+    parts = max(feedback.sparkSession.sparkContext.defaultParallelism, total // EVENTS_PER_TASK + 1)
+    return feedback.repartition(parts, "step").dropDuplicates(["step"])
 
 
 def known_arm_events(feedback: DataFrame, arms: DataFrame) -> DataFrame:
@@ -58,7 +70,7 @@ def usable_events(feedback: DataFrame, arms: DataFrame) -> DataFrame:
     """
     usable = feedback.join(F.broadcast(arms.select("arm")), "arm", "left_semi").filter(F.col("reward").isNotNull() & (F.size("context") == D))
     others = [c for c in feedback.columns if c != "context"]
-    flat = unique_events(usable.select(*others, *[F.col("context")[i].alias(f"x_{i}") for i in range(D)]))
+    flat = unique_events(usable.select(*others, *[F.col("context")[i].alias(f"x_{i}") for i in range(D)]), feedback.count())
     return flat.select(*others, F.array(*[f"x_{i}" for i in range(D)]).alias("context"))
 
 

@@ -124,6 +124,16 @@ def test_linucb_single_update(spark):
     assert chosen.arm == 1
 
 
+def test_tasks_look_for_repeated_events_among_few(spark, monkeypatch):
+    monkeypatch.setattr(B, "EVENTS_PER_TASK", 20, raising=False)
+    t = datetime(2026, 1, 5)
+    feedback = _feedback(spark, [(s % 1000, t, 1, 0, [0.0] * 9, 1.0, 0.5) for s in range(1100)])
+    arms = spark.createDataFrame([(0, "baseline", [])], SCHEMAS["policy_arms"])
+    for events in (B.unique_events(feedback), B.usable_events(feedback, arms)):
+        sizes = [r["count"] for r in events.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1000 and max(sizes) < 60
+
+
 def test_ordinal_positions_across_ranges(spark):
     steps = [5, 1, 99, 42, 7, 1000, 3, 64, 65, 66, 500]
     df = spark.createDataFrame([(s,) for s in steps], "step long")
