@@ -18,6 +18,7 @@ from roamrank.llm import (
     packing,
     repeated_spans,
     simhash,
+    subsets,
     token_files,
     toxicity,
 )
@@ -81,7 +82,7 @@ def closeness_to_good_texts(spark: SparkSession, folder: str) -> DataFrame:
     """How much better each document fits a model of good documents than one of the whole corpus."""
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-    return ngram_contrast.contrast(docs, docs.join(good, "doc_id", "left_semi"))
+    return ngram_contrast.contrast(docs, subsets.with_ids(docs, good))
 
 
 #: E-mail addresses and long hexadecimal keys.

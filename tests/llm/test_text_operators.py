@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roamrank.llm import edit_counts, mixing, ngram_contrast, packing, repeated_spans, simhash, toxicity
+from roamrank.llm import edit_counts, mixing, ngram_contrast, packing, repeated_spans, simhash, subsets, toxicity
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ru") for b in ("n", "st", "v") for c in ("a", "e", "o", "um")]
 
@@ -204,3 +204,13 @@ def test_poisson_draws_have_their_mean_and_variance(spark):
         draws = spark.range(4000).crossJoin(steps).select(F.size(F.filter("s", lambda p: p < mixing.uniform(1, "id"))).alias("n"))
         mean, variance = draws.agg(F.avg("n"), F.variance("n")).first()
         assert mean == pytest.approx(rate, rel=0.08) and variance == pytest.approx(rate, rel=0.12)
+
+
+def test_documents_are_picked_by_id_before_their_texts_move(spark):
+    docs = spark.range(20000).selectExpr("if(id = 7, null, id) as doc_id", "concat('text ', id) as text")
+    docs = docs.union(docs.where("doc_id = 10"))
+    ids = spark.range(0, 40000, 10).selectExpr("if(id = 0, null, id) as doc_id")
+    got = subsets.with_ids(docs, ids)
+    want = docs.where("doc_id % 10 = 0 and doc_id > 0")
+    assert sorted(r.text for r in got.collect()) == sorted(r.text for r in want.collect())
+    assert 2000 <= subsets.possibly_with_ids(docs, ids).count() < 4000
