@@ -115,28 +115,32 @@ def checksum(*parts: bytes) -> int:
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int, dtype: np.dtype) -> DataFrame:
-    """``(doc_id, ids)`` of every row of ``(doc_id, text)``: its token ids and ``end_id``, as values of ``dtype``."""
+    """``(doc_id, ids)`` of every row of ``(doc_id, text)``: its token ids and ``end_id``, as values of ``dtype``.
 
-    def encode(column: pa.Array) -> pa.Array:
-        found = encoder(tokenizer).encode(list(arrow.values(column)))
-        return pa.array([np.append(ids, end_id).astype(dtype).tobytes() for ids in found], pa.binary())
-
-    return docs.select("doc_id", F.arrow_udf(encode, "binary")(F.col("text").cast("string")).alias("ids"))
+    Each task adds rows ``(id, n)`` that say how often it met each id, so that
+    nobody has to read the token ids again to count them.
+    """
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(tokenizer)
+        total = np.zeros(words.tokenizer.get_vocab_size(), dtype=np.int64)
+        for batch in batches:
+            found = [np.append(ids, end_id).astype(dtype) for ids in words.encode(list(arrow.texts(batch, "text")))]
+            if found:
+                total += np.bincount(np.concatenate(found), minlength=len(total))
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([ids.tobytes() for ids in found], pa.binary()), none, none], columns)
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(met), pa.int64()), pa.nulls(len(met), pa.binary()), pa.array(met), pa.array(total[met])], columns)
 
-def count_ids(tokens: DataFrame, n_ids: int, dtype: np.dtype) -> np.ndarray:
-    """How often each id occurs; tasks count before the shuffle, and the driver gets one row for each id at most."""
+    columns = ["doc_id", "ids", "id", "n"]
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(encode, "doc_id long, ids binary, id long, n long")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(n_ids, dtype=np.int64)
-        for batch in batches:
-            for ids in arrow.values(batch.column("ids")):
-                total += np.bincount(np.frombuffer(ids, dtype), minlength=n_ids)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
+def count_ids(tokens: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each id occurs, by the tasks' own counts; the driver gets one row for each id at most."""
     counts = np.zeros(n_ids, dtype=np.int64)
-    for row in tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in tokens.where("n is not null").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
     return counts
 
@@ -150,7 +154,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """
     dtype = encoder(tokenizer).dtype
     tokens = materialize(token_ids(docs.select(F.col("doc_id").cast("long"), "text"), tokenizer, end_id, dtype))
-    frequencies = scaled(count_ids(tokens, encoder(tokenizer).tokenizer.get_vocab_size(), dtype))
+    frequencies = scaled(count_ids(tokens, encoder(tokenizer).tokenizer.get_vocab_size()))
     spark = docs.sparkSession
     found = [(int(i), int(frequencies[i])) for i in np.flatnonzero(frequencies)]
     spark.createDataFrame(found, "id int, frequency int").coalesce(1).write.parquet(f"{path}/frequencies")
@@ -182,7 +186,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     types = [pa.int32(), pa.int64(), pa.int64(), longs, longs, pa.binary(), pa.binary(), longs, pa.int64()]
     names = [column.split()[0] for column in BLOCK_SCHEMA.split(", ")]
     arrow_schema = pa.schema(list(zip(names, types)))
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = tokens.where("ids is not null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
     written = ordered.mapInArrow(blocks, BLOCK_SCHEMA).write
     # a reader holds a whole row group of payloads at once; they are compressed already
     written.option("parquet.block.row.count.limit", BLOCKS_AT_ONCE).option("compression", "none").parquet(f"{path}/blocks")

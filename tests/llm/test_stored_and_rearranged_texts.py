@@ -83,6 +83,15 @@ def test_token_file_holds_all_documents_in_order(spark, docs, texts, scratch):
     assert token_files.read(spark, f"{scratch}/none").count() == 0
 
 
+def test_ids_are_counted_while_texts_are_encoded(spark, docs, texts):
+    words = word_encoder.encoder(TOKENIZER)
+    tokens = token_files.token_ids(docs.select("doc_id", "text"), TOKENIZER, 1, words.dtype).cache()
+    counts = token_files.count_ids(tokens, words.tokenizer.get_vocab_size())
+    want = np.bincount(np.concatenate([np.append(x, 1) for x in words.encode([(t or "").encode() for _, t in texts])]), minlength=len(counts))
+    assert (counts == want).all()
+    assert tokens.where("n is not null and ids is not null").isEmpty() and tokens.where("ids is not null").count() == len(texts)
+
+
 def test_special_tokens_keep_their_case():
     texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "x<|StartOfText|>", "Élan, isn't it?! $$ß", ""]
     plain = Tokenizer.from_file(TOKENIZER)
