@@ -260,3 +260,11 @@ def test_ranking_page_without_names_leaves_the_older_one_in_use(spark):
     merged = rankings.merge_ranking_sections(rankings.lenient_numbers(table, patterns), patterns)
     collected = rankings.collect_rankings(table, patterns)
     assert [tuple(r) for r in merged.collect()] == [tuple(r) for r in collected.collect()] == [("Norway", 70.0)]
+
+
+def test_versions_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(P, "VERSIONS_PER_TASK", 10)
+    rows = [(i % 300, datetime(2026, 1, 1 + i // 300), "api", 2000.0 + i, 3, True, 3, 3, ["english"], False, False, False) for i in range(600)]
+    current = P.current_profiles(spark.createDataFrame(rows, SCHEMAS["profiles"]))
+    assert current.rdd.getNumPartitions() == 61
+    assert {r.profile_id: r.budget_usd for r in current.collect()} == {i: 2300.0 + i for i in range(300)}
