@@ -85,7 +85,8 @@ def scoring_catalogue(features: DataFrame, area_lookup: DataFrame, by: Sequence[
     )
 
 
-def _tiers_affording(catalogue: DataFrame) -> DataFrame:
+def tiers_affording(catalogue: DataFrame) -> DataFrame:
+    """Every area once for each tier that affords it, as ``tier``."""
     last = len(spec.BUDGET_TIERS) - 1
     return catalogue.filter(F.col("tier_min").isNotNull()).withColumn(
         "tier", F.explode(F.sequence(F.col("tier_min"), F.lit(last)))
@@ -98,12 +99,12 @@ def candidate_pairs(profiles: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``profiles`` need a ``tier`` column; ``catalogue`` comes from
     ``scoring_catalogue``.  A null cost never qualifies.
     """
-    return profiles.join(_tiers_affording(catalogue), "tier")
+    return profiles.join(tiers_affording(catalogue), "tier")
 
 
 def profiles_without_candidates(profiles: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Accepted profiles whose tier affords no area at all."""
-    tiers = _tiers_affording(catalogue).select("tier").distinct()
+    tiers = tiers_affording(catalogue).select("tier").distinct()
     return profiles.join(F.broadcast(tiers), "tier", "left_anti").select("profile_id", "budget_usd", "ceiling")
 
 
@@ -131,8 +132,9 @@ def cosine_column(features: Sequence[str] = spec.SCORING_FEATURES) -> Column:
         b = F.col(f"ww_{f}") * x * x
         num = a if num is None else num + a
         norm_sq = b if norm_sq is None else norm_sq + b
-    norm_x = F.sqrt(norm_sq)
-    return F.when((F.col("norm_u") == 0) | (norm_x == 0), F.lit(0.0)).otherwise(num / (F.col("norm_u") * norm_x))
+    # Dividing by 0 gives null here; asking for 0 first would have the long sum computed twice.
+    norm = F.col("norm_u") * F.sqrt(norm_sq)
+    return F.when(norm.isNotNull(), F.coalesce(F.try_divide(num, norm), F.lit(0.0)))
 
 
 def bonus_columns() -> dict[str, Column]:
